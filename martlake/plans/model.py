@@ -135,6 +135,29 @@ def _title(x: str) -> str:
     return TITLE_WORDS_SQL.format(x=x)
 
 
+
+def silver_customers_cte(name: str = "silver_customers", where: str = "true") -> str:
+    """Reference SQL CTE: customers of ``customer_rows`` matching ``where``, deduplicated and cleaned."""
+    return f"""{name} AS (
+  SELECT CustomerID, trim(CustomerName) AS CustomerName, CustomerType,
+    lower(trim(Email)) AS Email, regexp_replace(Phone, '[^0-9]', '', 'g') AS Phone,
+    {_title("trim(City)")} AS City,
+    upper(trim(State)) AS State, upper(trim(Country)) AS Country,
+    {_title("trim(Region)")} AS Region, file_date
+  FROM (
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT * REPLACE (trim(CustomerID) AS CustomerID),
+        row_number() OVER (PARTITION BY trim(CustomerID)
+          ORDER BY file_date DESC NULLS LAST, CustomerName ASC NULLS FIRST, CustomerType ASC NULLS FIRST,
+                   Email ASC NULLS FIRST, Phone ASC NULLS FIRST, City ASC NULLS FIRST, State ASC NULLS FIRST,
+                   Country ASC NULLS FIRST, Region ASC NULLS FIRST, source_file ASC NULLS FIRST) AS rn
+      FROM customer_rows WHERE {where}) WHERE rn = 1)
+)"""
+
+
+SILVER_CUSTOMERS_CTE = silver_customers_cte()
+
+
 MODEL_CTES_SQL = f"""
 silver_sales_base AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -185,21 +208,7 @@ calendar AS (
     CAST(floor((dayofyear(d) + dayofweek(date_trunc('year', d)) + 1 - 2) / 7) + 1 AS INTEGER) AS WeekOfYear
   FROM (SELECT CAST(g AS DATE) AS d FROM generate_series(DATE '2023-01-01', DATE '2025-12-31', INTERVAL 1 DAY) t(g))
 ),
-silver_customers AS (
-  SELECT CustomerID, trim(CustomerName) AS CustomerName, CustomerType,
-    lower(trim(Email)) AS Email, regexp_replace(Phone, '[^0-9]', '', 'g') AS Phone,
-    {_title("trim(City)")} AS City,
-    upper(trim(State)) AS State, upper(trim(Country)) AS Country,
-    {_title("trim(Region)")} AS Region, file_date
-  FROM (
-    SELECT * EXCLUDE (rn) FROM (
-      SELECT * REPLACE (trim(CustomerID) AS CustomerID),
-        row_number() OVER (PARTITION BY trim(CustomerID)
-          ORDER BY file_date DESC NULLS LAST, CustomerName ASC NULLS FIRST, CustomerType ASC NULLS FIRST,
-                   Email ASC NULLS FIRST, Phone ASC NULLS FIRST, City ASC NULLS FIRST, State ASC NULLS FIRST,
-                   Country ASC NULLS FIRST, Region ASC NULLS FIRST, source_file ASC NULLS FIRST) AS rn
-      FROM customer_rows) WHERE rn = 1)
-),
+{SILVER_CUSTOMERS_CTE},
 customer_metrics AS (
   SELECT CustomerKey, count(*) AS total_orders, CAST(sum(net_revenue) AS DECIMAL(38,2)) AS total_revenue,
     date_diff('day', max(OrderDate), DATE '2026-01-01') AS days_since_last_order

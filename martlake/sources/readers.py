@@ -24,33 +24,40 @@ def read_parquet(spark: SparkSession, path: str, recursive: bool = False) -> Dat
     return reader.parquet(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType = schemas.CUSTOMER_CSV) -> DataFrame:
+def read_csv_typed(
+    spark: SparkSession, path: str, schema: T.StructType = schemas.CUSTOMER_CSV, recursive: bool = True, null_value: str = ""
+) -> DataFrame:
     """CSV files with a header row and a declared schema; no type inference.
 
-    Columns bind by position. Whitespace is kept as delivered, an empty
-    unquoted field is NULL and a quoted empty field is the empty string.
+    Columns bind by position and whitespace is kept as delivered. A field
+    equal to ``null_value`` is NULL; with a marker such as ``\\N`` an empty
+    field stays the empty string.
+    Without ``recursive``, folders named ``column=value`` add partition columns.
     """
+    reader = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
     return (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("header", "true")
         .option("multiLine", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
+        .option("nullValue", null_value)
         .csv(path)
     )
 
 
-def read_json_multiline(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_json_multiline(spark: SparkSession, path: str, schema: T.StructType | None = None, glob: str | None = "*.json") -> DataFrame:
     """Whole-file JSON documents (one document or an array per file).
 
     Without a schema the schema is inferred; each file is parsed by one task.
     """
     reader = spark.read.option("multiLine", "true").option("recursiveFileLookup", "true")
-    reader = reader.option("pathGlobFilter", "*.json")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
