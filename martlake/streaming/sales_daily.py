@@ -1,160 +1,142 @@
 """Daily sales totals maintained from the order-line stream.
 
-A re-sent line (same OrderID and OrderLineNumber, later ModifiedDate) replaces
-its earlier version. Per line key, a stateful step keeps the winning version
-in Spark's checkpointed state store and emits signed deltas: the old
-version's contribution taken out, the new one's put in. Each micro-batch folds
-its deltas into the next version of a small daily totals table. A batch
-replayed after a failure recomputes the same version from the same base, so
-nothing is lost or counted twice.
+A re-sent line (same OrderID and OrderLineNumber) replaces its earlier
+version; the winner is the latest ModifiedDate (NULL oldest), then the higher
+Quantity, as in silver. Each micro-batch:
+
+1. keeps the batch's best version per line key;
+2. looks up the key's current version in a line log (Parquet, partitioned by
+   batch and by a hash bucket of the key, so dynamic partition pruning lets
+   the lookup read only the buckets the batch touches);
+3. where the batch version wins, emits signed deltas: the old version's
+   contribution taken out, the new one's put in (only fact-loadable lines
+   count, so a NULL-discount winner removes its line);
+4. appends the winners to the log under its batch id and folds the deltas
+   into the next version of a small daily totals table.
+
+Everything a batch writes is named by its batch id and computed only from
+earlier batches, so a batch replayed after a failure rewrites the same
+output: no line is lost or counted twice. All work stays in Spark's JVM
+operators.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martlake import schemas
+from martlake.operators.facts import FACT_SALES_MAX_LENGTH
 from martlake.streaming.ingest import file_stream
 
-DELTA_SCHEMA = "OrderDate date, dLines long, dQuantity long, dSalesCents long"
-STATE_SCHEMA = (
-    "has_mod boolean, mod_us long, qty long, has_disc boolean, disc_cents long, price_cents long, "
-    "counted boolean, order_date date, sales_cents long"
-)
-MAX_TEXT = 50
-
-
-def _line_columns(stream: DataFrame) -> DataFrame:
-    """The fields the winner rule and the totals need, money as integer cents."""
-    def cents(c: str):
-        return (F.col(c) * 100).cast("long")
-
-    valid = (
-        F.col("OrderID").isNotNull() & F.col("CustomerKey").isNotNull() & F.col("ProductKey").isNotNull()
-        & F.col("StoreKey").isNotNull() & F.col("EmployeeKey").isNotNull() & F.col("Quantity").isNotNull()
-        & F.col("UnitPrice").isNotNull() & F.col("UnitCost").isNotNull() & F.col("OrderDate").isNotNull()
-        & F.coalesce(F.length("OrderID") <= MAX_TEXT, F.lit(True))
-        & F.coalesce(F.length("PaymentMethod") <= MAX_TEXT, F.lit(True))
-        & F.coalesce(F.length("ShippingMethod") <= MAX_TEXT, F.lit(True))
-    )
-    return stream.select(
-        "OrderID", "OrderLineNumber", "OrderDate",
-        F.col("ModifiedDate").isNotNull().alias("has_mod"),
-        F.unix_micros(F.col("ModifiedDate").cast("timestamp")).alias("mod_us"),
-        F.col("Quantity").cast("long").alias("qty"),
-        F.col("DiscountAmount").isNotNull().alias("has_disc"),
-        cents("DiscountAmount").alias("disc_cents"),
-        cents("UnitPrice").alias("price_cents"),
-        valid.alias("valid"),
-    )
+KEY = ["OrderID", "OrderLineNumber"]
+BUCKETS = 16
+TOTALS_SCHEMA = "OrderDate date, LineCount long, TotalQuantity long, TotalSales decimal(28,2)"
+MONEY = "decimal(18,2)"
 
 
-def _winner_key(has_mod, mod_us, qty, has_disc, disc_cents, price_cents) -> tuple:
-    return (
-        bool(has_mod), int(mod_us) if has_mod else 0, int(qty) if qty == qty else 0,
-        bool(has_disc), int(disc_cents) if has_disc else 0, int(price_cents) if price_cents == price_cents else 0,
-    )
+def _winner_order() -> list[Column]:
+    return [
+        F.col("ModifiedDate").desc_nulls_last(), F.col("Quantity").desc_nulls_last(),
+        F.col("DiscountAmount").desc_nulls_last(), F.col("UnitPrice").desc_nulls_last(),
+        F.col("_batch").asc(),
+    ]
 
 
-def track_latest_line(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the winning version of one line and emit the change in its contribution to the totals."""
-    best = None
-    if state.exists:
-        prev = state.get
-        prev_key = _winner_key(prev[0], prev[1], prev[2], prev[3], prev[4], prev[5])
-        best = ("state", prev_key, prev)
-    else:
-        prev = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            k = _winner_key(row.has_mod, row.mod_us, row.qty, row.has_disc, row.disc_cents, row.price_cents)
-            if best is None or k > best[1]:
-                best = ("new", k, row)
-    if best is None or best[0] == "state":
-        return
-    row = best[2]
-    counted = bool(row.valid) and bool(row.has_disc)
-    sales = int(row.qty) * int(row.price_cents) - (int(row.disc_cents) if row.has_disc else 0)
-    out = []
-    if prev is not None and prev[6]:
-        out.append((prev[7], -1, -int(prev[2]), -int(prev[8])))
-    if counted:
-        out.append((row.OrderDate, 1, int(row.qty), sales))
-    state.update(
-        (
-            bool(row.has_mod), int(row.mod_us) if row.has_mod else 0, int(row.qty), bool(row.has_disc),
-            int(row.disc_cents) if row.has_disc else 0, int(row.price_cents), counted, row.OrderDate, sales,
-        )
-    )
-    if out:
-        yield pd.DataFrame(out, columns=["OrderDate", "dLines", "dQuantity", "dSalesCents"])
+def _counted() -> Column:
+    """True when a line version is loadable into the sales fact."""
+    ok = F.col("DiscountAmount").isNotNull()
+    for c in ("OrderID", "OrderLineNumber", "CustomerKey", "ProductKey", "StoreKey", "EmployeeKey", "Quantity",
+              "UnitPrice", "UnitCost", "OrderDate"):
+        ok = ok & F.col(c).isNotNull()
+    for c, n in FACT_SALES_MAX_LENGTH.items():
+        ok = ok & F.coalesce(F.length(c) <= n, F.lit(True))
+    return ok
 
 
-TOTALS_SCHEMA = "OrderDate date, LineCount long, TotalQuantity long, TotalSalesCents long"
+def _sales() -> Column:
+    return (F.col("Quantity") * F.col("UnitPrice") - F.col("DiscountAmount")).cast(MONEY)
 
 
-def _latest_version(spark: SparkSession, commits: str, before: int | None = None) -> str | None:
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     from pyspark.errors import AnalysisException
 
     try:
-        log = spark.read.parquet(commits)
+        return spark.read.parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+
+
+def _latest_totals(spark: SparkSession, commits: str, before: int | None = None) -> str | None:
+    log = _read_or_none(spark, commits)
+    if log is None:
+        return None
     if before is not None:
         log = log.where(F.col("batch_id") < before)
     row = log.orderBy(F.col("batch_id").desc()).first()
     return None if row is None else row["path"]
 
 
-def fold_deltas(state_root: str):
-    """A foreachBatch function folding one batch of deltas into the next totals version."""
-    commits = f"{state_root}/_commits"
+def _contribution(df: DataFrame, sign: int) -> DataFrame:
+    return df.where(_counted()).select(
+        "OrderDate",
+        F.lit(sign).cast("long").alias("LineCount"),
+        (F.col("Quantity").cast("long") * sign).alias("TotalQuantity"),
+        (_sales() * sign).cast("decimal(28,2)").alias("TotalSales"),
+    )
+
+
+def fold_batch(state_root: str, buckets: int = BUCKETS):
+    """A foreachBatch function applying one batch of order lines to the line log and the totals."""
+    commits, log_path = f"{state_root}/_commits", f"{state_root}/lines"
 
-    def fold(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        base_path = _latest_version(spark, commits, before=batch_id)
-        base = spark.read.parquet(base_path) if base_path else spark.createDataFrame([], TOTALS_SCHEMA)
-        d = deltas.groupBy("OrderDate").agg(
-            F.sum("dLines").alias("LineCount"), F.sum("dQuantity").alias("TotalQuantity"), F.sum("dSalesCents").alias("TotalSalesCents")
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        w = Window.partitionBy(*KEY).orderBy(*_winner_order())
+        fresh = batch.withColumns(
+            {
+                "_batch": F.lit(batch_id).cast("long"),
+                "bucket": F.pmod(F.xxhash64(*KEY), F.lit(buckets)).cast("int"),
+            }
         )
-        merged = base.unionByName(d).groupBy("OrderDate").agg(
+        fresh = fresh.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn").persist()
+        log = _read_or_none(spark, log_path)
+        if log is not None:
+            earlier = log.where(F.col("batch_id") < batch_id).drop("batch_id")
+            prior = earlier.join(fresh.select("bucket").distinct(), "bucket", "left_semi")
+            prior = prior.join(fresh.select(*KEY), KEY, "left_semi")
+            prior = prior.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        else:
+            prior = fresh.limit(0)
+        both = fresh.withColumn("_new", F.lit(True)).unionByName(prior.withColumn("_new", F.lit(False)))
+        ranked = both.withColumn("_rn", F.row_number().over(w))
+        winners = ranked.where((F.col("_rn") == 1) & F.col("_new")).drop("_rn", "_new")
+        replaced = ranked.where(~F.col("_new")).join(winners.select(*KEY), KEY, "left_semi").drop("_rn", "_new")
+        deltas = _contribution(winners, 1).unionByName(_contribution(replaced, -1))
+        base_path = _latest_totals(spark, commits, before=batch_id)
+        base = spark.read.parquet(base_path) if base_path else spark.createDataFrame([], TOTALS_SCHEMA)
+        totals = base.unionByName(deltas).groupBy("OrderDate").agg(
             F.sum("LineCount").cast("long").alias("LineCount"),
             F.sum("TotalQuantity").cast("long").alias("TotalQuantity"),
-            F.sum("TotalSalesCents").cast("long").alias("TotalSalesCents"),
+            F.sum("TotalSales").cast("decimal(28,2)").alias("TotalSales"),
         )
-        path = f"{state_root}/totals/batch={batch_id:08d}"
-        merged.write.mode("overwrite").parquet(path)
+        path = f"{state_root}/totals/batch={batch_id:010d}"
+        totals.write.mode("overwrite").parquet(path)
+        winners.write.mode("overwrite").partitionBy("bucket").parquet(f"{log_path}/batch_id={batch_id:010d}")
         spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode("append").parquet(commits)
+        fresh.unpersist()
 
     return fold
 
 
 def run_sales_daily(spark: SparkSession, source: str, state_root: str, checkpoint: str, files_per_batch: int | None = None) -> None:
-    """Process every order-line file not yet taken, then stop.
-
-    The per-line function ships to the Python workers by value, so workers do
-    not need this package installed.
-    """
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    lines = _line_columns(file_stream(spark, source, schemas.ORDER_LINE, files_per_batch=files_per_batch))
-    deltas = lines.groupBy("OrderID", "OrderLineNumber").applyInPandasWithState(
-        track_latest_line, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    """Process every order-line file not yet taken, then stop."""
+    lines = file_stream(spark, source, schemas.ORDER_LINE, files_per_batch=files_per_batch)
     query = (
-        deltas.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(fold_deltas(state_root))
+        lines.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(fold_batch(state_root))
         .trigger(availableNow=True)
         .start()
     )
@@ -165,11 +147,6 @@ def run_sales_daily(spark: SparkSession, source: str, state_root: str, checkpoin
 
 def read_sales_daily(spark: SparkSession, state_root: str) -> DataFrame:
     """The current daily totals: dates with at least one counted line."""
-    path = _latest_version(spark, f"{state_root}/_commits")
+    path = _latest_totals(spark, f"{state_root}/_commits")
     totals = spark.read.parquet(path) if path else spark.createDataFrame([], TOTALS_SCHEMA)
-    return totals.where(F.col("LineCount") != 0).select(
-        "OrderDate",
-        F.col("LineCount").alias("LineCount"),
-        F.col("TotalQuantity").alias("TotalQuantity"),
-        (F.col("TotalSalesCents").cast("decimal(28,0)") / 100).cast("decimal(28,2)").alias("TotalSales"),
-    )
+    return totals.where(F.col("LineCount") != 0)
