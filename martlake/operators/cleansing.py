@@ -121,18 +121,26 @@ def silver_products(docs: DataFrame) -> DataFrame:
 # --- sales -----------------------------------------------------------------------
 
 
+SALES_KEY = ["OrderID", "OrderLineNumber"]
+
+
+def sales_version_order(columns: list[str]) -> list[Column]:
+    """Winner first: latest ModifiedDate (NULL oldest), higher Quantity, then every other column ascending.
+
+    The trailing columns make the order total, so two differing versions of a
+    line never tie and the survivor does not depend on partitioning.
+    """
+    rest = [c for c in columns if c not in (*SALES_KEY, "ModifiedDate", "Quantity") and not c.startswith("_")]
+    return [
+        F.col("ModifiedDate").desc_nulls_last(),
+        F.col("Quantity").desc_nulls_last(),
+        *[F.col(c).asc_nulls_first() for c in rest],
+    ]
+
+
 def dedupe_sales(lines: DataFrame) -> DataFrame:
     """One line per (OrderID, OrderLineNumber): latest ModifiedDate (NULL oldest), then higher Quantity."""
-    return dedupe_by_key(
-        lines,
-        ["OrderID", "OrderLineNumber"],
-        [
-            F.col("ModifiedDate").desc_nulls_last(),
-            F.col("Quantity").desc_nulls_last(),
-            F.col("DiscountAmount").desc_nulls_last(),
-            F.col("UnitPrice").desc_nulls_last(),
-        ],
-    )
+    return dedupe_by_key(lines, SALES_KEY, sales_version_order(lines.columns))
 
 
 def sales_date_parts(df: DataFrame, date_col: str = "OrderDate") -> DataFrame:

@@ -147,9 +147,23 @@ FACT_WEB_COLUMNS = [
 FACT_WEB_MAX_LENGTH = {"SessionID": 100, "PageURL": 500}
 
 
+def event_version_order(columns: list[str]) -> list[Column]:
+    """First delivery first: earliest ArrivalTimestamp, then every other column ascending (a total order)."""
+    rest = [c for c in columns if c not in ("EventID", "ArrivalTimestamp") and not c.startswith("_")]
+    return [F.col("ArrivalTimestamp").asc_nulls_last(), *[F.col(c).asc_nulls_first() for c in rest]]
+
+
 def build_fact_web_analytics(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(web fact rows, quarantined over-long events): one row per EventID, keyed by event date."""
-    one_per_event = events.drop("ArrivalTimestamp").dropDuplicates(["EventID"])
+    """(web fact rows, quarantined over-long events): one row per EventID, keyed by event date.
+
+    A redelivered event keeps its first delivery; ArrivalTimestamp is dropped.
+    """
+    from martlake.operators.cleansing import dedupe_by_key
+
+    order = event_version_order(events.columns) if "ArrivalTimestamp" in events.columns else [
+        F.col(c).asc_nulls_first() for c in events.columns if c != "EventID"
+    ]
+    one_per_event = dedupe_by_key(events, ["EventID"], order).drop("ArrivalTimestamp")
     valid, rejected = split_by_rules(one_per_event, [], FACT_WEB_MAX_LENGTH)
     fact = valid.withColumn("DateKey", dates.date_key(F.to_date("EventTimestamp"))).select(*FACT_WEB_COLUMNS)
     return fact, rejected

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import activity, measures, views
-from martlake.plans.model import Model, with_model
+from martlake.plans.model import EVENT_ORDER_SQL, Model, with_model
 from martlake.session import run_folder
 from martlake.sources import writers
 
@@ -242,11 +242,11 @@ def customer_web_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 
 CUSTOMER_WEB_ENGAGEMENT_SQL = with_model(
-    """, web AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY EventID ORDER BY ArrivalTimestamp) AS rn FROM web_events)
+    """, web AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY EventID ORDER BY {EVENT_ORDER_SQL}) AS rn FROM web_events)
   WHERE rn = 1 AND coalesce(length(PageURL) <= 500, true) AND coalesce(length(SessionID) <= 100, true))
 , w AS (SELECT CustomerKey, count(DISTINCT SessionID) AS Sessions, CAST(sum(PageViews) AS BIGINT) AS PageViews,
    count(*) FILTER (WHERE ConversionFlag) AS Conversions FROM web WHERE CustomerKey IS NOT NULL GROUP BY CustomerKey)
 , l AS (SELECT CustomerKey, count(DISTINCT OrderID) AS TotalOrders, CAST(sum(SalesAmount) AS DECIMAL(18,2)) AS TotalSalesAmount
    FROM fact GROUP BY CustomerKey)
-SELECT w.*, l.TotalOrders, l.TotalSalesAmount FROM w LEFT JOIN l USING (CustomerKey)"""
+SELECT w.*, l.TotalOrders, l.TotalSalesAmount FROM w LEFT JOIN l USING (CustomerKey)""".replace("{EVENT_ORDER_SQL}", EVENT_ORDER_SQL)
 )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions import dates
 from martlake.operators import facts, measures, quality
-from martlake.plans.model import Model, with_model
+from martlake.plans.model import EVENT_ORDER_SQL, Model, with_model
 from martlake.session import run_folder
 from martlake.sources import writers
 from martlake.sources.readers import read_table
@@ -326,9 +326,9 @@ BUILD_FACT_WEB_ANALYTICS_SQL = """
 SELECT EventID, CAST(year(EventTimestamp) * 10000 + month(EventTimestamp) * 100 + day(EventTimestamp) AS INTEGER) AS DateKey,
   EventTimestamp, SessionID, CustomerKey, ProductKey, PageURL, PageCategory, DeviceType, Browser, OperatingSystem,
   ReferralSource, PageViews, TimeOnPage, BounceFlag, ConversionFlag, AddToCartFlag, CheckoutFlag
-FROM (SELECT *, row_number() OVER (PARTITION BY EventID ORDER BY ArrivalTimestamp) AS rn FROM web_events)
+FROM (SELECT *, row_number() OVER (PARTITION BY EventID ORDER BY {EVENT_ORDER_SQL}) AS rn FROM web_events)
 WHERE rn = 1 AND coalesce(length(PageURL) <= 500, true) AND coalesce(length(SessionID) <= 100, true)
-"""
+""".replace("{EVENT_ORDER_SQL}", EVENT_ORDER_SQL)
 
 
 __all__ = ["dates"]

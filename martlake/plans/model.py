@@ -163,8 +163,11 @@ silver_sales_base AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY OrderID, OrderLineNumber
-      ORDER BY ModifiedDate DESC NULLS LAST, Quantity DESC NULLS LAST,
-               DiscountAmount DESC NULLS LAST, UnitPrice DESC NULLS LAST) AS rn
+      ORDER BY ModifiedDate DESC NULLS LAST, Quantity DESC NULLS LAST, CustomerKey ASC NULLS FIRST,
+               ProductKey ASC NULLS FIRST, StoreKey ASC NULLS FIRST, EmployeeKey ASC NULLS FIRST,
+               PromotionKey ASC NULLS FIRST, UnitPrice ASC NULLS FIRST, UnitCost ASC NULLS FIRST,
+               DiscountAmount ASC NULLS FIRST, TaxAmount ASC NULLS FIRST, OrderDate ASC NULLS FIRST,
+               ShipDate ASC NULLS FIRST, PaymentMethod ASC NULLS FIRST, ShippingMethod ASC NULLS FIRST) AS rn
     FROM order_lines) WHERE rn = 1
 ),
 silver_sales AS (
@@ -262,6 +265,16 @@ sales_summary AS (
 """
 
 
+# Version order of a web event: first delivery, then every other column.
+EVENT_ORDER_SQL = (
+    "ArrivalTimestamp ASC NULLS LAST, EventTimestamp ASC NULLS FIRST, SessionID ASC NULLS FIRST, "
+    "CustomerKey ASC NULLS FIRST, ProductKey ASC NULLS FIRST, PageURL ASC NULLS FIRST, PageCategory ASC NULLS FIRST, "
+    "DeviceType ASC NULLS FIRST, Browser ASC NULLS FIRST, OperatingSystem ASC NULLS FIRST, ReferralSource ASC NULLS FIRST, "
+    "TimeOnPage ASC NULLS FIRST, PageViews ASC NULLS FIRST, BounceFlag ASC NULLS FIRST, ConversionFlag ASC NULLS FIRST, "
+    "AddToCartFlag ASC NULLS FIRST, CheckoutFlag ASC NULLS FIRST"
+)
+
+
 def with_model(select_sql: str) -> str:
     """A complete reference query: the model CTEs followed by ``select_sql``."""
     return f"WITH {MODEL_CTES_SQL.strip()}\n{select_sql.strip()}\n"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions import segments
 from martlake.operators import measures, views
-from martlake.plans.model import Model, with_model
+from martlake.plans.model import EVENT_ORDER_SQL, Model, with_model
 
 
 def _model(spark: SparkSession, root: str) -> Model:
@@ -156,11 +156,11 @@ WEB_FACT_SQL = """
 web AS (
   SELECT *, CAST(year(EventTimestamp) * 10000 + month(EventTimestamp) * 100 + day(EventTimestamp) AS INTEGER) AS DateKey
   FROM (SELECT * EXCLUDE (rn) FROM (
-    SELECT * EXCLUDE (ArrivalTimestamp), row_number() OVER (PARTITION BY EventID ORDER BY ArrivalTimestamp) AS rn
+    SELECT * EXCLUDE (ArrivalTimestamp), row_number() OVER (PARTITION BY EventID ORDER BY {EVENT_ORDER_SQL}) AS rn
     FROM web_events) WHERE rn = 1)
   WHERE coalesce(length(PageURL) <= 500, true) AND coalesce(length(SessionID) <= 100, true)
 )
-"""
+""".replace("{EVENT_ORDER_SQL}", EVENT_ORDER_SQL)
 
 
 def web_analytics_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake import schemas
+from martlake.operators.cleansing import sales_version_order
 from martlake.operators.facts import FACT_SALES_MAX_LENGTH
 from martlake.streaming.ingest import file_stream
 
@@ -36,11 +37,8 @@ MONEY = "decimal(18,2)"
 
 
 def _winner_order() -> list[Column]:
-    return [
-        F.col("ModifiedDate").desc_nulls_last(), F.col("Quantity").desc_nulls_last(),
-        F.col("DiscountAmount").desc_nulls_last(), F.col("UnitPrice").desc_nulls_last(),
-        F.col("_batch").asc(),
-    ]
+    """The silver version order of a line; between equal versions the earlier batch stays."""
+    return [*sales_version_order(schemas.ORDER_LINE_COLUMNS), F.col("_batch").asc()]
 
 
 def _counted() -> Column:

@@ -16,9 +16,9 @@ TABLES = [
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -28,8 +28,20 @@ def _norm(v):
     return v
 
 
+def _coarse(x):
+    return round(x, 3) if isinstance(x, float) else x
+
+
 def _sort_key(row):
-    return tuple((x is None, type(x).__name__, x if x is not None else 0) for x in row)
+    return tuple((x is None, type(x).__name__, _coarse(x) if x is not None else 0) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def duck_rows(sql: str, root: str, columns: list[str]) -> list[tuple]:
@@ -47,7 +59,7 @@ def same_rows(spark_df, sql: str, root: str) -> tuple[bool, str]:
     cols = spark_df.columns
     got = sorted((tuple(_norm(x) for x in r) for r in spark_df.collect()), key=_sort_key)
     exp = sorted((tuple(_norm(x) for x in r) for r in duck_rows(sql, root, cols)), key=_sort_key)
-    if got == exp:
+    if len(got) == len(exp) and all(_close(a, b) for a, b in zip(got, exp)):
         return True, f"{len(got)} rows"
     only_spark = [r for r in got if r not in exp][:3]
     only_duck = [r for r in exp if r not in got][:3]
