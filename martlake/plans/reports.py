@@ -387,3 +387,60 @@ FROM fact GROUP BY DateKey, CustomerKey, ProductKey"""
 
 
 __all__ = ["dt"]
+
+
+# --- further analyses ------------------------------------------------------------
+
+
+def sales_by_fiscal_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, sales and gross margin per fiscal year and quarter (the year starts in July)."""
+    m = _model(spark, root)
+    cal = m.calendar.select("DateKey", "FiscalYear", "FiscalQuarter")
+    agg = m.fact_sales.join(cal, "DateKey").groupBy("FiscalYear", "FiscalQuarter").agg(
+        F.count(F.lit(1)).alias("Lines"),
+        F.sum("SalesAmount").alias("TotalSales"),
+        F.sum("GrossProfitAmount").alias("_gp"),
+    )
+    return agg.withColumn("GrossProfitMargin", segments.fraction_of("_gp", "TotalSales")).drop("_gp")
+
+
+SALES_BY_FISCAL_QUARTER_SQL = with_model(
+    """, fc AS (SELECT DateKey, CAST(year(FullDate + INTERVAL 6 MONTH) AS INTEGER) AS FiscalYear,
+   CAST(quarter(FullDate + INTERVAL 6 MONTH) AS INTEGER) AS FiscalQuarter FROM calendar)
+SELECT FiscalYear, FiscalQuarter, count(*) AS Lines, sum(SalesAmount) AS TotalSales,
+  CASE WHEN sum(SalesAmount) <> 0 THEN CAST(sum(GrossProfitAmount) AS DOUBLE) / CAST(sum(SalesAmount) AS DOUBLE) END AS GrossProfitMargin
+FROM fact JOIN fc USING (DateKey) GROUP BY FiscalYear, FiscalQuarter"""
+)
+
+
+def employee_department_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, orders, sales and gross profit per employee department and year, over the sales view."""
+    ss = _model(spark, root).sales_summary()
+    return ss.groupBy("EmployeeDepartment", "Year").agg(
+        F.count(F.lit(1)).alias("Lines"),
+        F.count_distinct("OrderID").alias("Orders"),
+        F.sum("SalesAmount").alias("TotalSales"),
+        F.sum("GrossProfitAmount").alias("TotalGrossProfit"),
+    )
+
+
+EMPLOYEE_DEPARTMENT_SALES_SQL = with_model(
+    """SELECT EmployeeDepartment, Year, count(*) AS Lines, count(DISTINCT OrderID) AS Orders, sum(SalesAmount) AS TotalSales,
+  sum(GrossProfitAmount) AS TotalGrossProfit FROM sales_summary GROUP BY EmployeeDepartment, Year"""
+)
+
+
+def stock_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows, distinct product-store pairs and stock value per stock status and store region."""
+    inv = inventory_analysis(spark, root)
+    return inv.groupBy("Region", "StockStatus").agg(
+        F.count(F.lit(1)).alias("Snapshots"),
+        F.count_distinct("ProductID", "StoreName").alias("ProductStores"),
+        F.sum("InventoryValue").alias("TotalInventoryValue"),
+    )
+
+
+STOCK_STATUS_SUMMARY_SQL = (
+    "SELECT Region, StockStatus, count(*) AS Snapshots, count(DISTINCT (ProductID, StoreName)) AS ProductStores, "
+    "sum(InventoryValue) AS TotalInventoryValue FROM (" + INVENTORY_ANALYSIS_SQL + ") GROUP BY Region, StockStatus"
+)
