@@ -121,11 +121,16 @@ def moving_average_by_month(sales: DataFrame, months_list: list[tuple[int, int]]
     return grid.join(avg, ["Year", "MonthOfYear"], "left")
 
 
-def region_row_filter(view: DataFrame, region_column: str, user: str, admin: str = "admin") -> DataFrame:
-    """Rows whose region equals the user name, ignoring case and trailing spaces; ``admin`` sees all."""
-    if user.rstrip().lower() == admin:
+def region_row_filter(view: DataFrame, region_column: str, user: str | None = None, admin: str = "admin") -> DataFrame:
+    """Rows whose region equals the user name, ignoring case and trailing spaces; ``admin`` sees all.
+
+    Without ``user`` the session's ``current_user()`` is used. NULL regions are
+    never shown to a regional user.
+    """
+    if user is not None and user.rstrip().lower() == admin:
         return view
-    return view.where(text.loose(region_column) == F.lower(F.rtrim(F.lit(user))))
+    who = F.lit(user) if user is not None else F.current_user()
+    return view.where((text.loose(who) == admin) | (text.loose(region_column) == text.loose(who)))
 
 
 def cross_filter_dates(fact: DataFrame, calendar: DataFrame, sales_filter: Column) -> DataFrame:
@@ -166,3 +171,20 @@ def conversion_funnel(web: DataFrame) -> DataFrame:
         F.sum("chk").cast("bigint").alias("CheckoutSessions"),
         F.sum("conv").cast("bigint").alias("ConversionSessions"),
     )
+
+
+def sales_for_dates(fact: DataFrame, calendar: DataFrame, date_filter: Column) -> DataFrame:
+    """The other direction of the sales-calendar relationship: sales lines on the calendar days a filter keeps."""
+    days = calendar.where(date_filter).select(F.col("FullDate").alias("OrderDate"))
+    return fact.join(days, "OrderDate", "left_semi")
+
+
+def customer_ltv_over_view(customers: DataFrame) -> DataFrame:
+    """Each customer row with ``CustomerLTV``, the LifetimeValue summed over all rows of its CustomerID.
+
+    Computed before any later filter, so filtering the result keeps the
+    unfiltered total, as the measure requires.
+    """
+    from pyspark.sql import Window
+
+    return customers.withColumn("CustomerLTV", F.sum("LifetimeValue").over(Window.partitionBy("CustomerID")))

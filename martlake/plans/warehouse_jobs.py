@@ -17,9 +17,47 @@ from martlake.sources import warehouse, writers
 from martlake.sources.readers import add_audit_columns, file_path, read_table
 
 
+def _conformed(df: DataFrame, table: DataFrame) -> DataFrame:
+    """``df`` in the column order and types of a catalog table; columns it lacks get the table's defaults."""
+    cols = []
+    for field in table.schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in ("CreatedDate", "ModifiedDate"):
+            cols.append(F.lit(RUN_TS).cast(field.dataType).alias(field.name))
+        elif field.name == "IsCurrent":
+            cols.append(F.lit(True).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Create the five namespaces and the ten star-schema tables in a fresh warehouse folder."""
-    return warehouse.create_warehouse(spark, f"{run_folder(spark, 'create_warehouse')}/warehouse")
+    """Create the namespaces and the ten star-schema tables, then bulk-load the calendar, the master dimensions
+    and the sales fact from the feeds of ``root``; returns the catalog listing with each table's row count."""
+    from martlake.operators.ranking import assign_surrogate_keys
+
+    out = run_folder(spark, "create_warehouse")
+    listing = warehouse.create_warehouse(spark, f"{out}/warehouse")
+    m = Model(spark, root)
+    loads = {
+        "dim.DimDate": m.calendar,
+        "dim.DimStore": m.stores.withColumn("EffectiveDate", F.col("OpenDate")),
+        "dim.DimEmployee": m.employees.withColumn("EffectiveDate", F.col("HireDate")),
+        "dim.DimPromotion": m.promotions,
+        "fact.FactSales": assign_surrogate_keys(
+            m.fact_sales.withColumn("MonthKey", (F.col("DateKey") / 100).cast("int")), "SalesKey", 0,
+            [F.col("OrderID").asc(), F.col("OrderLineNumber").asc()],
+        ),
+    }
+    counts = []
+    for table, df in loads.items():
+        n = warehouse.load_table(_conformed(df, spark.table(table)), table, f"{out}/staging/{table}")
+        counts.append((table.split(".")[0], table.split(".")[1], n))
+    loaded = spark.createDataFrame(counts, "namespace string, table_name string, row_count long")
+    return listing.join(loaded, ["namespace", "table_name"], "left").withColumn(
+        "row_count", F.coalesce("row_count", F.lit(0).cast("long"))
+    )
 
 
 def refresh_table_statistics(spark: SparkSession, root: str) -> DataFrame:

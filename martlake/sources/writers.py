@@ -83,3 +83,21 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", proper
 def count_rows(df: DataFrame) -> int:
     """Row count of a written table (a single scalar reaches the driver)."""
     return int(df.agg(F.count(F.lit(1)).alias("n")).first()["n"])
+
+
+def bulk_load(df: DataFrame, table: str, staging_path: str) -> int:
+    """Stage ``df`` as Parquet, load the catalog ``table`` from the staged files, and return its row count.
+
+    The table must exist with matching columns; rows are appended by position,
+    as an insert from staged files does.
+    """
+    spark = df.sparkSession
+    write_table(df, staging_path)
+    staged = spark.read.parquet(staging_path)
+    staged.write.insertInto(table)
+    return verify_load(spark, table)
+
+
+def verify_load(spark: SparkSession, table: str) -> int:
+    """Read a loaded table back and count its rows."""
+    return count_rows(spark.table(table))

@@ -191,3 +191,24 @@ def test_merge_activity_replaces_window_metrics_and_keeps_untouched(spark):
     merged = {r.CustomerKey: r for r in activity.merge_customer_activity(t, s).collect()}
     assert merged[1].TotalSalesAmount == Decimal("40.00") and merged[1].ActivityDateKey == 20240101 and merged[1].RecencyScore == 4
     assert merged[2].TotalSalesAmount == Decimal("10.00")
+
+
+def test_cross_filter_both_directions_and_region_filter(spark):
+    cal = calendar.date_dimension(spark, dt.date(2024, 1, 1), dt.date(2024, 1, 31))
+    fact = spark.createDataFrame(
+        [(dt.date(2024, 1, 2), Decimal("1500")), (dt.date(2024, 1, 2), Decimal("10")), (dt.date(2024, 2, 9), Decimal("5000"))],
+        "OrderDate date, SalesAmount decimal(18,2)",
+    )
+    days = measures.cross_filter_dates(fact, cal, F.col("SalesAmount") > 1000).collect()
+    assert [(r.FullDate, r.high_value_lines) for r in days] == [(dt.date(2024, 1, 2), 1)]
+    lines = measures.sales_for_dates(fact, cal, F.col("DayOfMonth") == 2)
+    assert lines.count() == 2
+    view = spark.createDataFrame([("North ",), ("south",), (None,)], "StoreRegion string")
+    assert measures.region_row_filter(view, "StoreRegion", "NORTH").count() == 1
+    assert measures.region_row_filter(view, "StoreRegion", "admin").count() == 3
+
+
+def test_customer_ltv_ignores_later_filters(spark):
+    df = spark.createDataFrame([("C1", Decimal("10"), "East"), ("C1", Decimal("5"), "West")], "CustomerID string, LifetimeValue decimal(18,2), Region string")
+    out = measures.customer_ltv_over_view(df).where(F.col("Region") == "East").first()
+    assert out.CustomerLTV == Decimal("15.00")

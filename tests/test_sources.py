@@ -87,3 +87,16 @@ def test_changed_and_new_members(spark):
     )
     assert [r.CustomerID for r in changed_members(staged, dim, history.CUSTOMER_SPEC).collect()] == ["C1"]
     assert [r.CustomerID for r in new_members(staged, dim, history.CUSTOMER_SPEC).collect()] == ["C3"]
+
+
+def test_bulk_load_and_statistics_refresh(spark):
+    from martlake.sources import warehouse, writers
+
+    root = tempfile.mkdtemp(prefix="wh-")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS staging LOCATION '{root}/staging'")
+    spark.sql("DROP TABLE IF EXISTS staging.probe")
+    spark.sql(f"CREATE TABLE staging.probe (k INT, v STRING) USING parquet LOCATION '{root}/staging/probe'")
+    df = spark.createDataFrame([(1, "a"), (2, None), (2, "b")], "k int, v string")
+    assert writers.bulk_load(df, "staging.probe", f"{root}/stage") == 3
+    prof = {r.column_name: r for r in warehouse.refresh_statistics(spark, ["staging.probe"]).collect()}
+    assert (prof["k"].distinct_count, prof["v"].null_count, prof["v"].min_value, prof["k"].max_value) == (2, 1, "a", "2")
