@@ -34,12 +34,17 @@ def sales_summary(
     employees: DataFrame,
     promotions: DataFrame,
     extra_columns: list[str] | None = None,
+    hot_customers: list | None = None,
 ) -> DataFrame:
     """Every fact line with calendar, customer, product, store, employee and promotion attributes.
 
     Inner joins on the five required keys drop orphan lines; the promotion is
     optional. The version a line points to is shown, whether current or not.
+    With ``hot_customers`` the lines of those keys meet their customer rows by
+    broadcast and the rest by the ordinary join (see ``operators.skew``).
     """
+    from martlake.operators.skew import split_hot_join
+
     extra_columns = extra_columns or []
     cal = calendar.select("DateKey", F.col("FullDate").alias("SalesDate"), "Year", "Quarter", "MonthName", "WeekOfYear", *[c for c in ("MonthOfYear",) if c in extra_columns])
     cust = customers.select(
@@ -53,8 +58,7 @@ def sales_summary(
     emp = employees.select("EmployeeKey", F.col("FullName").alias("EmployeeName"), F.col("Department").alias("EmployeeDepartment"))
     promo = promotions.select("PromotionKey", "PromotionName", "PromotionType")
     joined = (
-        fact.join(cal, "DateKey")
-        .join(cust, "CustomerKey")
+        split_hot_join(fact.join(cal, "DateKey"), cust, "CustomerKey", hot_customers or [])
         .join(prod, "ProductKey")
         .join(store, "StoreKey")
         .join(emp, "EmployeeKey")

@@ -37,6 +37,7 @@ class Model:
     run_ts: dt.datetime = RUN_TS
     calendar_start: dt.date = CALENDAR_START
     calendar_end: dt.date = CALENDAR_END
+    split_hot_customers: bool = False
     _tables: dict = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
@@ -108,9 +109,14 @@ class Model:
     def sales_summary(self, extra_columns: list[str] | None = None) -> DataFrame:
         from martlake.operators.views import sales_summary
 
+        hot = None
+        if self.split_hot_customers:
+            from martlake.operators.skew import hot_keys
+
+            hot = hot_keys(self.fact_sales, "CustomerKey")
         return sales_summary(
             self.fact_sales, self.calendar, self.customers, self.products, self.stores,
-            self.employees, self.promotions, extra_columns,
+            self.employees, self.promotions, extra_columns, hot,
         )
 
     def calendar_months(self) -> list[tuple[int, int]]:

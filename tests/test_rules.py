@@ -212,3 +212,29 @@ def test_customer_ltv_ignores_later_filters(spark):
     df = spark.createDataFrame([("C1", Decimal("10"), "East"), ("C1", Decimal("5"), "West")], "CustomerID string, LifetimeValue decimal(18,2), Region string")
     out = measures.customer_ltv_over_view(df).where(F.col("Region") == "East").first()
     assert out.CustomerLTV == Decimal("15.00")
+
+
+def test_hot_key_split_gives_the_same_star_join(spark, data_root):
+    from martlake.operators.skew import hot_keys
+    from martlake.plans.model import Model
+
+    root = str(data_root / "sf0.01")
+    plain = Model(spark, root).sales_summary()
+    split = Model(spark, root, split_hot_customers=True).sales_summary()
+    assert 1 in hot_keys(Model(spark, root).fact_sales, "CustomerKey")
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_results_ignore_partitioning(spark, data_root):
+    from martlake.plans import customers
+
+    root = str(data_root / "sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        three = customers.rfm_scores(spark, root).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        eleven = customers.rfm_scores(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(three) == sorted(eleven)
