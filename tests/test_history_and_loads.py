@@ -149,3 +149,41 @@ def test_report_plans_stay_in_the_jvm(spark, data_root, capsys):
     assert "BroadcastHashJoin" in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+
+
+def test_bronze_rerun_replaces_only_its_day(spark):
+    from pyspark.sql import functions as F
+
+    root = tempfile.mkdtemp(prefix="bronze-") + "/bronze"
+    day1 = spark.createDataFrame([(1, dt.date(2024, 1, 1))], "v int, ingestion_date date")
+    day2 = spark.createDataFrame([(2, dt.date(2024, 1, 2))], "v int, ingestion_date date")
+    writers.write_bronze(day1, root)
+    writers.write_bronze(day2, root)
+    writers.write_bronze(day2.withColumn("v", F.lit(3)), root)
+    got = sorted((r.v, r.ingestion_date) for r in spark.read.parquet(root).collect())
+    assert got == [(1, dt.date(2024, 1, 1)), (3, dt.date(2024, 1, 2))]
+
+
+def test_activity_merge_rerun_changes_nothing(spark, data_root):
+    from martlake.operators import activity
+    from martlake.plans.model import Model
+
+    m = Model(spark, str(data_root / "sf0.01"))
+    target = activity.with_empty_scores(activity.customer_activity(m.fact_sales, dt.date(2025, 1, 1), dt.date(2025, 6, 30), dt.date(2025, 7, 1)))
+    source = activity.customer_activity(m.fact_sales, dt.date(2025, 7, 1), dt.date(2025, 12, 31), dt.date(2026, 1, 1))
+    path = writers.write_table(activity.merge_customer_activity(target, source), tempfile.mkdtemp(prefix="act-") + "/v1")
+    once = spark.read.parquet(path)
+    twice = activity.merge_customer_activity(once, source)
+    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+def test_fact_load_rerun_adds_nothing(spark, data_root):
+    from martlake.plans import layers
+    from martlake.plans.model import RUN_TS, Model
+
+    m = Model(spark, str(data_root / "sf0.001"))
+    root = tempfile.mkdtemp(prefix="fact-")
+    paths = layers.load_sales_fact(spark, m.silver_sales, root, RUN_TS)
+    first = spark.read.parquet(paths["fact"]).count()
+    layers.load_sales_fact(spark, m.silver_sales, root, RUN_TS)
+    assert spark.read.parquet(paths["fact"]).count() == first == m.fact_sales.count()
