@@ -204,9 +204,12 @@ def _versioned(spark, base, staged, spec, as_of, seed):
 
 
 def nightly_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
-    """Run the nightly load over the feeds of ``root`` twice into one warehouse; the second run adds nothing."""
+    """Run the nightly load over the feeds of ``root`` into a new warehouse; returns rows per dataset and layer."""
     out = run_folder(spark, "nightly_warehouse_load")
+    return run_nightly(spark, nightly_feeds(spark, root), f"{out}/warehouse")
+
+
+def nightly_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The feeds the nightly load reads, from a folder of raw tables."""
     names = ["customer_rows", "product_docs", "order_lines", "store_master", "staff_master", "promo_master"]
-    feeds = {n: read_table(spark, root, n) for n in names}
-    run_nightly(spark, feeds, f"{out}/warehouse")
-    return run_nightly(spark, feeds, f"{out}/warehouse")
+    return {n: read_table(spark, root, n) for n in names}

@@ -187,3 +187,15 @@ def test_fact_load_rerun_adds_nothing(spark, data_root):
     first = spark.read.parquet(paths["fact"]).count()
     layers.load_sales_fact(spark, m.silver_sales, root, RUN_TS)
     assert spark.read.parquet(paths["fact"]).count() == first == m.fact_sales.count()
+
+
+def test_nightly_load_rerun_adds_nothing(spark, data_root):
+    from martlake.plans import warehouse_jobs
+
+    feeds = warehouse_jobs.nightly_feeds(spark, str(data_root / "sf0.001"))
+    root = tempfile.mkdtemp(prefix="nightly-") + "/warehouse"
+    first = {(r.dataset, r.layer): r.row_count for r in warehouse_jobs.run_nightly(spark, feeds, root).collect()}
+    second = {(r.dataset, r.layer): r.row_count for r in warehouse_jobs.run_nightly(spark, feeds, root).collect()}
+    assert first == second
+    assert first[("sales", "gold")] > 0 and first[("customers", "dimension")] > 0
+    assert spark.read.parquet(f"{root}/fact/customer_activity/_versions").count() == 2
