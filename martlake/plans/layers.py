@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.functions import dates
 from martlake.operators import facts, measures, quality
 from martlake.plans.model import EVENT_ORDER_SQL, Model, with_model
 from martlake.session import run_folder
@@ -330,5 +329,3 @@ FROM (SELECT *, row_number() OVER (PARTITION BY EventID ORDER BY {EVENT_ORDER_SQ
 WHERE rn = 1 AND coalesce(length(PageURL) <= 500, true) AND coalesce(length(SessionID) <= 100, true)
 """.replace("{EVENT_ORDER_SQL}", EVENT_ORDER_SQL)
 
-
-__all__ = ["dates"]

@@ -7,8 +7,6 @@ the raw tables, as an independent check.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -386,8 +384,6 @@ FROM fact GROUP BY DateKey, CustomerKey, ProductKey"""
 )
 
 
-__all__ = ["dt"]
-
 
 # --- further analyses ------------------------------------------------------------
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import decimal
 import math
 
@@ -65,5 +64,3 @@ def same_rows(spark_df, sql: str, root: str) -> tuple[bool, str]:
     only_duck = [r for r in exp if r not in got][:3]
     return False, f"spark {len(got)} vs duckdb {len(exp)}; only spark {only_spark}; only duckdb {only_duck}"
 
-
-__all__ = ["dt", "same_rows"]
