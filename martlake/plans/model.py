@@ -284,3 +284,57 @@ EVENT_ORDER_SQL = (
 def with_model(select_sql: str) -> str:
     """A complete reference query: the model CTEs followed by ``select_sql``."""
     return f"WITH {MODEL_CTES_SQL.strip()}\n{select_sql.strip()}\n"
+
+
+@dataclass
+class WarehouseModel(Model):
+    """The model over a warehouse the nightly load has written: silver, the sales fact and the
+    dimensions are read from their tables instead of being rebuilt from the raw feeds.
+
+    ``root`` still names the raw feeds for the tables the nightly load does not
+    build (stock snapshots, web events). Month filters on the fact prune its
+    monthly folders.
+    """
+
+    warehouse: str = ""
+
+    def _read(self, rel: str) -> DataFrame:
+        from martlake.sources.writers import read_silver
+
+        return read_silver(self.spark, f"{self.warehouse.rstrip('/')}/{rel}")
+
+    @cached_property
+    def silver_sales(self) -> DataFrame:
+        return self._read("silver/sales")
+
+    @cached_property
+    def silver_customers(self) -> DataFrame:
+        return self._read("silver/customers")
+
+    @cached_property
+    def silver_products(self) -> DataFrame:
+        return self._read("silver/products")
+
+    @cached_property
+    def customer_metrics(self) -> DataFrame:
+        return self._read("silver/customer_metrics")
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return self._read("fact/sales").select(*facts.FACT_SALES_COLUMNS)
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return F.broadcast(self._read("dim/date"))
+
+    @property
+    def stores(self) -> DataFrame:
+        return self._read("dim/store")
+
+    @property
+    def employees(self) -> DataFrame:
+        return self._read("dim/employee")
+
+    @property
+    def promotions(self) -> DataFrame:
+        return self._read("dim/promotion")

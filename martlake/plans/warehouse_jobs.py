@@ -122,13 +122,13 @@ def run_nightly(
         counts.append((name, "bronze", bronze[name]))
 
     # silver
-    silver_c = spark.read.parquet(writers.write_silver(
+    silver_c = writers.read_silver(spark, writers.write_silver(
         cleansing.silver_customers(bronze["customer_rows"].drop("ingestion_date"), run_ts.date()), f"{root}/silver/customers", ["Country", "Region"]))
-    silver_p = spark.read.parquet(writers.write_silver(
+    silver_p = writers.read_silver(spark, writers.write_silver(
         cleansing.silver_products(bronze["product_docs"].drop("ingestion_date")), f"{root}/silver/products", ["Category"]))
-    silver_s = spark.read.parquet(writers.write_silver(
+    silver_s = writers.read_silver(spark, writers.write_silver(
         cleansing.silver_sales(bronze["order_lines"].drop("ingestion_date", "source_file")), f"{root}/silver/sales", ["order_year", "order_month"]))
-    metrics = spark.read.parquet(writers.write_silver(
+    metrics = writers.read_silver(spark, writers.write_silver(
         activity.silver_customer_metrics(silver_s, as_of), f"{root}/silver/customer_metrics", []))
     counts += [("customers", "silver", silver_c), ("products", "silver", silver_p), ("sales", "silver", silver_s)]
 

@@ -27,20 +27,34 @@ def write_bronze(df: DataFrame, path: str) -> str:
     return write_table(df, path, mode="overwrite", partition_by=["ingestion_date"])
 
 
+EXACT_PREFIX = "_value_"
+
+
 def write_silver(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> str:
-    """Replace the silver snapshot at ``path`` (partitioned as given; metrics are unpartitioned)."""
+    """Replace the silver snapshot at ``path`` (partitioned as given; metrics are unpartitioned).
+
+    Folder names cannot tell a NULL from an empty string (both become the
+    default partition), so each text partition column is also kept, exactly,
+    in the data files; ``read_silver`` restores it from there.
+    """
     spark = df.sparkSession
+    text_parts = [f.name for f in df.schema.fields if f.name in partition_by and f.dataType.typeName() == "string"]
+    staged = df.withColumns({f"{EXACT_PREFIX}{c}": F.col(c) for c in text_parts}) if text_parts else df
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     try:
-        return write_table(df, path, mode="overwrite", partition_by=partition_by or None, fmt=fmt)
+        return write_table(staged, path, mode="overwrite", partition_by=partition_by or None, fmt=fmt)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def read_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The latest silver snapshot at ``path``."""
-    return spark.read.format(fmt).load(path)
+    """The latest silver snapshot at ``path``, with text partition columns restored exactly."""
+    df = spark.read.format(fmt).load(path)
+    exact = [c for c in df.columns if c.startswith(EXACT_PREFIX)]
+    for c in exact:
+        df = df.withColumn(c[len(EXACT_PREFIX):], F.col(c)).drop(c)
+    return df
 
 
 def write_fact_partitioned(

@@ -64,3 +64,11 @@ def same_rows(spark_df, sql: str, root: str) -> tuple[bool, str]:
     only_duck = [r for r in exp if r not in got][:3]
     return False, f"spark {len(got)} vs duckdb {len(exp)}; only spark {only_spark}; only duckdb {only_duck}"
 
+
+
+def same_frames(a, b) -> bool:
+    """Two DataFrames hold the same rows (as bags), doubles compared with a relative tolerance."""
+    cols = a.columns
+    x = sorted((tuple(_norm(v) for v in r) for r in a.collect()), key=_sort_key)
+    y = sorted((tuple(_norm(v) for v in r) for r in b.select(*cols).collect()), key=_sort_key)
+    return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))

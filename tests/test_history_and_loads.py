@@ -199,3 +199,21 @@ def test_nightly_load_rerun_adds_nothing(spark, data_root):
     assert first == second
     assert first[("sales", "gold")] > 0 and first[("customers", "dimension")] > 0
     assert spark.read.parquet(f"{root}/fact/customer_activity/_versions").count() == 2
+
+
+def test_reports_over_a_loaded_warehouse_equal_reports_over_raw_feeds(spark, data_root):
+    from martlake.operators import views
+    from martlake.plans import warehouse_jobs
+    from martlake.plans.model import Model, WarehouseModel
+    from tests.oracle import same_frames
+
+    root = str(data_root / "sf0.001")
+    wh = tempfile.mkdtemp(prefix="nightly-") + "/warehouse"
+    warehouse_jobs.run_nightly(spark, warehouse_jobs.nightly_feeds(spark, root), wh)
+    raw, loaded = Model(spark, root), WarehouseModel(spark, root, warehouse=wh)
+    for a, b in (
+        (raw.sales_summary(), loaded.sales_summary()),
+        (views.product_performance(raw.fact_sales, raw.products, raw.calendar),
+         views.product_performance(loaded.fact_sales, loaded.products, loaded.calendar)),
+    ):
+        assert same_frames(a, b)
