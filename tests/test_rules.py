@@ -238,3 +238,32 @@ def test_results_ignore_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(three) == sorted(eleven)
+
+
+def test_quintile_tiles_match_ntile_for_every_size(spark):
+    from pyspark.sql import Window
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.integers(min_value=0, max_value=6), min_size=1, max_size=40))
+    def check(values):
+        df = spark.createDataFrame([(k, v) for k, v in enumerate(values)], "k long, v int")
+        order = [F.col("v").desc(), F.col("k").asc()]
+        ours = global_positions(df, order, name="p", partitions=3).select("k", tile_of("p", "_total").alias("t"))
+        ref = df.select("k", F.ntile(5).over(Window.orderBy(*order)).alias("t"))
+        assert sorted(ours.collect()) == sorted(ref.collect())
+
+    check()
+
+
+def test_scoring_plan_gathers_only_partition_counts_into_one_task(spark, data_root, capsys):
+    from martlake.plans import customers
+
+    customers.rfm_segments(spark, str(data_root / "sf0.001")).explain()
+    lines = capsys.readouterr().out.splitlines()
+    gathered = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert gathered, "expected the per-partition counts to be gathered"
+    for i in gathered:
+        assert "HashAggregate(keys=[_part" in lines[i + 1], lines[i + 1]
