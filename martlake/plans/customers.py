@@ -250,3 +250,47 @@ CUSTOMER_WEB_ENGAGEMENT_SQL = with_model(
    FROM fact GROUP BY CustomerKey)
 SELECT w.*, l.TotalOrders, l.TotalSalesAmount FROM w LEFT JOIN l USING (CustomerKey)""".replace("{EVENT_ORDER_SQL}", EVENT_ORDER_SQL)
 )
+
+
+def rfm_segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per (segment at mid-2025, segment at the run) from RFM scored on all purchases up to each date.
+
+    A customer first seen after mid-2025 has a NULL earlier segment.
+    """
+    m = Model(spark, root)
+
+    def segments_as_of(end: dt.date, as_of: dt.date, name: str) -> DataFrame:
+        lifetime = activity.customer_activity(m.fact_sales, None, end, as_of)
+        return activity.rfm_segments(activity.rfm_scores(lifetime)).select(
+            "CustomerKey", F.col("CustomerSegmentRFM").alias(name)
+        )
+
+    before = segments_as_of(dt.date(2025, 6, 30), dt.date(2025, 7, 1), "SegmentBefore")
+    after = segments_as_of(dt.date(2025, 12, 31), m.as_of, "SegmentAfter")
+    return before.join(after, "CustomerKey", "full_outer").groupBy("SegmentBefore", "SegmentAfter").agg(
+        F.count(F.lit(1)).alias("Customers")
+    )
+
+
+def _migration_sql() -> str:
+    def scored(name: str, end: str, as_of: str) -> str:
+        base = activity_sql(f"OrderDate <= DATE '{end}'", as_of)
+        return f""", {name}_life AS ({base})
+, {name} AS (
+  SELECT CustomerKey, {_segment_case_sql(False)} AS seg FROM (
+    SELECT CustomerKey,
+      CAST(ntile(5) OVER (ORDER BY DaysSinceLastPurchase DESC NULLS LAST, CustomerKey) AS VARCHAR)
+      || CAST(ntile(5) OVER (ORDER BY TotalOrders ASC NULLS FIRST, CustomerKey) AS VARCHAR)
+      || CAST(ntile(5) OVER (ORDER BY TotalSalesAmount ASC NULLS FIRST, CustomerKey) AS VARCHAR) AS RFMScore
+    FROM {name}_life))
+"""
+
+    return with_model(
+        scored("before_seg", "2025-06-30", "2025-07-01")
+        + scored("after_seg", "2025-12-31", "2026-01-01")
+        + """SELECT b.seg AS SegmentBefore, a.seg AS SegmentAfter, count(*) AS Customers
+FROM before_seg b FULL OUTER JOIN after_seg a ON a.CustomerKey = b.CustomerKey GROUP BY ALL"""
+    )
+
+
+RFM_SEGMENT_MIGRATION_SQL = _migration_sql()
