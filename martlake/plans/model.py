@@ -325,7 +325,7 @@ class WarehouseModel(Model):
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return F.broadcast(self._read("dim/date"))
+        return self._read("dim/date")
 
     @property
     def stores(self) -> DataFrame:

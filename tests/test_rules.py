@@ -267,3 +267,8 @@ def test_scoring_plan_gathers_only_partition_counts_into_one_task(spark, data_ro
     assert gathered, "expected the per-partition counts to be gathered"
     for i in gathered:
         assert "HashAggregate(keys=[_part" in lines[i + 1], lines[i + 1]
+
+
+def test_preview_is_a_repeatable_top_n(spark):
+    df = spark.range(0, 100).select((F.col("id") * 37 % 100).alias("v"))
+    assert [r.v for r in quality.preview(df, ["v"], 5).collect()] == [0, 1, 2, 3, 4]
