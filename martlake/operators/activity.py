@@ -121,7 +121,11 @@ def rfm_scores(activity: DataFrame) -> DataFrame:
     monetary order ascending; ties go by CustomerKey. Each ordering is a
     distributed global numbering, never a single-task window.
     """
-    base = activity.select("CustomerKey", "DaysSinceLastPurchase", "TotalOrders", "TotalSalesAmount")
+    from martlake.session import checkpoint_dir
+
+    checkpoint_dir(activity.sparkSession)
+    # Materialize the metrics once; the three orderings then read the same rows.
+    base = activity.select("CustomerKey", "DaysSinceLastPurchase", "TotalOrders", "TotalSalesAmount").checkpoint(eager=True)
     key = F.col("CustomerKey").asc()
     orders = {
         "RecencyScore": [F.col("DaysSinceLastPurchase").desc_nulls_last(), key],
@@ -130,7 +134,7 @@ def rfm_scores(activity: DataFrame) -> DataFrame:
     }
     scored = None
     for score, order in orders.items():
-        pos = global_positions(base, order, name="_pos")
+        pos = global_positions(base, order, name="_pos", materialized=True)
         tiles = pos.select("CustomerKey", tile_of("_pos", "_total").alias(score))
         scored = tiles if scored is None else scored.join(tiles, "CustomerKey")
     return scored.withColumn(
