@@ -14,33 +14,30 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def global_positions(
-    df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None, materialized: bool = False
-) -> DataFrame:
+def global_positions(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (a total order) and ``_total`` = row count.
 
-    The input is first checkpointed (skip with ``materialized=True`` when it
-    already is). Range boundaries are then sampled from fixed partitions and
-    rows are numbered after a sort on the total order, so a recomputed task,
-    the counts and the rows they are joined back to all agree.
+    The numbered rows are checkpointed, so the counts and the rows they are
+    joined back to come from the same materialized partitions. (Range
+    boundaries are sampled with a seed that changes on every evaluation, so
+    two evaluations of an unmaterialized numbering need not agree.)
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if not materialized:
-        from martlake.session import checkpoint_dir
-
-        checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
     numbered = (
         df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumns(
-            {
-                "_part": F.shiftright("_mid", _LOCAL_BITS),
-                "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-            }
-        )
+    )
+    from martlake.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    numbered = numbered.checkpoint(eager=True)
+    numbered = numbered.withColumns(
+        {
+            "_part": F.shiftright("_mid", _LOCAL_BITS),
+            "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
+        }
     )
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     everything = Window.partitionBy(F.lit(0))
