@@ -63,7 +63,7 @@ def _eq_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
-def yoy_growth(sales: DataFrame, periods: list[dict], period_cols: list[str], by: list[str]) -> DataFrame:
+def yoy_growth(sales: DataFrame, periods: list[dict], period_cols: list[str], by: list[str], year_col: str = "Year") -> DataFrame:
     """Sales per period and group against the same period a year earlier.
 
     ``periods`` lists every period to report (e.g. each Year and MonthOfYear of
@@ -80,13 +80,13 @@ def yoy_growth(sales: DataFrame, periods: list[dict], period_cols: list[str], by
         grid = sales.sparkSession.range(1).select()
     grid = grid.withColumn("_p", F.explode(period_array)).select(*by, *[F.col(f"_p.{c}").alias(c) for c in period_cols])
     known = {tuple(p[c] for c in period_cols) for p in periods}
-    prior = sums.withColumn("Year", F.col("Year") + 1).withColumnRenamed("CurrentSales", "PriorSales")
+    prior = sums.withColumn(year_col, F.col(year_col) + 1).withColumnRenamed("CurrentSales", "PriorSales")
     out = grid.join(sums, _eq_null_safe(grid, sums, by + period_cols), "left").select(grid["*"], sums["CurrentSales"])
     out = out.join(prior, _eq_null_safe(out, prior, by + period_cols), "left").select(out["*"], prior["PriorSales"])
     earlier_known = F.lit(False)
     for p in known:
         shifted = dict(zip(period_cols, p))
-        shifted["Year"] = shifted["Year"] + 1
+        shifted[year_col] = shifted[year_col] + 1
         cond = F.lit(True)
         for c in period_cols:
             cond = cond & (F.col(c) == F.lit(shifted[c]))

@@ -46,7 +46,11 @@ def sales_summary(
     from martlake.operators.skew import split_hot_join
 
     extra_columns = extra_columns or []
-    cal = calendar.select("DateKey", F.col("FullDate").alias("SalesDate"), "Year", "Quarter", "MonthName", "WeekOfYear", *[c for c in ("MonthOfYear",) if c in extra_columns])
+    base_cal = ["Year", "Quarter", "MonthName", "WeekOfYear"]
+    cal = calendar.select(
+        "DateKey", F.col("FullDate").alias("SalesDate"), *base_cal,
+        *[c for c in extra_columns if c in calendar.columns and c not in base_cal and c != "DateKey"],
+    )
     cust = customers.select(
         "CustomerKey", "CustomerName", "CustomerType", "CustomerSegment", F.col("Region").alias("CustomerRegion")
     )

@@ -440,3 +440,32 @@ STOCK_STATUS_SUMMARY_SQL = (
     "SELECT Region, StockStatus, count(*) AS Snapshots, count(DISTINCT (ProductID, StoreName)) AS ProductStores, "
     "sum(InventoryValue) AS TotalInventoryValue FROM (" + INVENTORY_ANALYSIS_SQL + ") GROUP BY Region, StockStatus"
 )
+
+
+def fiscal_year_sales_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per store region and fiscal year (July start) against the previous fiscal year.
+
+    The first and last fiscal years of the calendar are partial (they hold
+    only the calendar's months), so their growth compares part years.
+    """
+    m = _model(spark, root)
+    ss = m.sales_summary(extra_columns=["FiscalYear"])
+    years = sorted({y + (1 if mo >= 7 else 0) for y, mo in m.calendar_months()})
+    return measures.yoy_growth(ss, [{"FiscalYear": y} for y in years], ["FiscalYear"], by=["StoreRegion"], year_col="FiscalYear")
+
+
+FISCAL_YEAR_SALES_GROWTH_SQL = with_model(
+    """, fy AS (SELECT DateKey, CAST(year(FullDate + INTERVAL 6 MONTH) AS INTEGER) AS FiscalYear FROM calendar)
+, years AS (SELECT DISTINCT FiscalYear FROM fy)
+, lines AS (SELECT s.StoreRegion, fy.FiscalYear, s.SalesAmount FROM sales_summary s
+   JOIN fy ON fy.DateKey = CAST(year(s.SalesDate) * 10000 + month(s.SalesDate) * 100 + day(s.SalesDate) AS INTEGER))
+, regions AS (SELECT DISTINCT StoreRegion FROM lines)
+, sums AS (SELECT StoreRegion, FiscalYear, sum(SalesAmount) AS s FROM lines GROUP BY StoreRegion, FiscalYear)
+SELECT r.StoreRegion, y.FiscalYear, c.s AS CurrentSales, p.s AS PriorSales,
+  CASE WHEN p.s IS NULL OR p.s = 0 THEN NULL WHEN c.s IS NULL THEN -1.0
+       ELSE CAST(c.s - p.s AS DOUBLE) / CAST(p.s AS DOUBLE) END AS YoYGrowth
+FROM regions r CROSS JOIN years y
+LEFT JOIN sums c ON c.StoreRegion IS NOT DISTINCT FROM r.StoreRegion AND c.FiscalYear = y.FiscalYear
+LEFT JOIN sums p ON p.StoreRegion IS NOT DISTINCT FROM r.StoreRegion AND p.FiscalYear = y.FiscalYear - 1
+  AND y.FiscalYear - 1 IN (SELECT FiscalYear FROM years)"""
+)
