@@ -217,3 +217,32 @@ def test_reports_over_a_loaded_warehouse_equal_reports_over_raw_feeds(spark, dat
          views.product_performance(loaded.fact_sales, loaded.products, loaded.calendar)),
     ):
         assert same_frames(a, b)
+
+
+def test_replay_equals_day_by_day_on_random_histories(spark):
+    from hypothesis import example, given, settings
+    from hypothesis import strategies as st
+
+    cities = st.sampled_from(["Oslo", "oslo ", "Rome", None, ""])
+    day_rows = st.dictionaries(st.sampled_from(["C1", "C2", "C3"]), cities, min_size=1, max_size=3)
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(day_rows, min_size=1, max_size=4))
+    @example([{"C1": "Oslo"}, {"C1": None}, {"C1": ""}, {"C1": "oslo "}])
+    def check(days_of_rows):
+        days = {
+            dt.date(2024, 1, 1) + dt.timedelta(days=3 * i): [(cid, "N", "T", None, None, city, None, None, None) for cid, city in rows.items()]
+            for i, rows in enumerate(days_of_rows)
+        }
+        flat = [(*r, d) for d, rows in days.items() for r in rows]
+        rows = spark.createDataFrame(flat, BATCH_SCHEMA + ", file_date date")
+        replayed = scd2_replay(spark.createDataFrame([], DIM_SCHEMA), rows, history.CUSTOMER_SPEC, "file_date")
+        brute = _sequential(spark, days)
+        names = ["CustomerID", "City", "EffectiveDate", "EndDate", "IsCurrent"]
+
+        def key(r):
+            return tuple((x is None, str(x)) for x in r)
+
+        assert sorted(replayed.select(*names).collect(), key=key) == sorted(brute.select(*names).collect(), key=key)
+
+    check()
