@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def wall_clock(value) -> Column:
+    """A timestamp literal without time zone, equal to the given wall-clock ``datetime`` in any session."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def date_key(d: Column | str) -> Column:
     """yyyyMMdd as an int, e.g. 2024-03-01 -> 20240301."""
     d = F.col(d) if isinstance(d, str) else d

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlake.functions import dates
 from martlake.operators import facts, measures, quality
 from martlake.plans.model import EVENT_ORDER_SQL, Model, with_model
 from martlake.session import run_folder
@@ -193,7 +194,7 @@ def load_sales_fact(spark: SparkSession, silver: DataFrame, warehouse: str, run_
     fact_path = f"{warehouse}/fact/sales"
     existing = _existing(spark, fact_path, valid)
     new_lines = facts.append_new_lines(existing, valid, ["OrderID", "OrderLineNumber"])
-    stamped = new_lines.withColumn("CreatedDate", F.lit(run_ts).cast("timestamp_ntz"))
+    stamped = new_lines.withColumn("CreatedDate", dates.wall_clock(run_ts))
     writers.write_fact_partitioned(stamped, fact_path, hash_col="CustomerKey", mode="append")
     return {"staging": staging, "quarantine": quarantine, "fact": fact_path}
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.functions import text
+from martlake.functions import dates, text
 from martlake.operators import activity, calendar, cleansing, facts, quality
 from martlake.operators.scd import scd2_apply
 from martlake.plans import history, layers
@@ -24,7 +24,7 @@ def _conformed(df: DataFrame, table: DataFrame) -> DataFrame:
         if field.name in df.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         elif field.name in ("CreatedDate", "ModifiedDate"):
-            cols.append(F.lit(RUN_TS).cast(field.dataType).alias(field.name))
+            cols.append(dates.wall_clock(RUN_TS).cast(field.dataType).alias(field.name))
         elif field.name == "IsCurrent":
             cols.append(F.lit(True).alias(field.name))
         else:

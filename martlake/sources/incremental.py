@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.functions import text
+from martlake.functions import dates, text
 from martlake.sources import writers
 
 CONTROL_SCHEMA = "TableName string, WatermarkValue timestamp_ntz"
@@ -40,9 +40,9 @@ def incremental_slice(source: DataFrame, column: str, last: dt.datetime | None,
     Rows whose change time is NULL or at or under the stored mark are not
     copied, even if they arrived late.
     """
-    cond = F.col(column) <= F.lit(current)
+    cond = F.col(column) <= dates.wall_clock(current)
     if last is not None:
-        cond = cond & (F.col(column) > F.lit(last))
+        cond = cond & (F.col(column) > dates.wall_clock(last))
     return source.where(cond)
 
 
