@@ -50,14 +50,19 @@ def segment_distribution(metrics: DataFrame) -> DataFrame:
 def customer_activity(fact: DataFrame, start: dt.date | None, end: dt.date | None, as_of: dt.date) -> DataFrame:
     """Eleven purchase metrics per CustomerKey over OrderDate in [start, end]; None means unbounded.
 
-    The date bounds are also applied to DateKey so a month-partitioned fact
-    prunes whole partitions.
+    The date bounds are also applied to DateKey, and to MonthKey when the fact
+    carries its month partition column, so whole month folders are pruned.
     """
     lines = fact
+    monthly = "MonthKey" in fact.columns
     if start is not None:
         lines = lines.where((F.col("OrderDate") >= F.lit(start)) & (F.col("DateKey") >= int(start.strftime("%Y%m%d"))))
+        if monthly:
+            lines = lines.where(F.col("MonthKey") >= int(start.strftime("%Y%m")))
     if end is not None:
         lines = lines.where((F.col("OrderDate") <= F.lit(end)) & (F.col("DateKey") <= int(end.strftime("%Y%m%d"))))
+        if monthly:
+            lines = lines.where(F.col("MonthKey") <= int(end.strftime("%Y%m")))
     asof = F.lit(as_of)
     agg = lines.groupBy("CustomerKey").agg(
         F.min("DateKey").alias("FirstPurchaseDateKey"),

@@ -246,3 +246,14 @@ def test_replay_equals_day_by_day_on_random_histories(spark):
         assert sorted(replayed.select(*names).collect(), key=key) == sorted(brute.select(*names).collect(), key=key)
 
     check()
+
+
+def test_activity_window_prunes_month_folders(spark, data_root, capsys):
+    from martlake.operators import activity
+    from martlake.plans.model import Model
+
+    root = tempfile.mkdtemp(prefix="monthly-") + "/fact"
+    writers.write_fact_partitioned(Model(spark, str(data_root / "sf0.001")).fact_sales, root)
+    activity.customer_activity(spark.read.parquet(root), dt.date(2025, 12, 2), dt.date(2025, 12, 31), dt.date(2026, 1, 1)).explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(MonthKey" in plan and "(MonthKey#" in plan
