@@ -46,6 +46,7 @@ def test_customer_csv_keeps_whitespace_empty_strings_and_nulls(spark):
     assert row.source_file == "raw/customers/customers_20240101.csv" and row.ingestion_date == dt.date(2026, 1, 2)
     profile = spark.read.parquet(str(root / "profile" / "null_profile"))
     assert profile.where((F.col("column_name") == "CustomerType")).first().null_count == 1
+    assert spark.read.parquet(str(root / "profile" / "preview")).count() == 1
 
 
 def test_multiline_json_reads_whole_documents(spark):
