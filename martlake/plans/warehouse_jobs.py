@@ -116,6 +116,7 @@ def run_nightly(
         df = feeds[name]
         writers.write_table(quality.null_profile(df, name), f"{root}/etl/profile/null/table={name}")
         writers.write_table(quality.duplicate_count(df, key, name), f"{root}/etl/profile/duplicates/table={name}")
+        writers.write_table(quality.preview(df, [F.col(k).asc_nulls_first() for k in key], 5), f"{root}/etl/profile/preview/table={name}")
         stamped = add_audit_columns(df, run_ts, None if "source_file" in df.columns else file_path())
         writers.write_bronze(stamped, f"{root}/bronze/{name}")
         bronze[name] = spark.read.parquet(f"{root}/bronze/{name}").where(F.col("ingestion_date") == F.lit(run_ts.date()))
