@@ -101,3 +101,12 @@ def test_bulk_load_and_statistics_refresh(spark):
     assert writers.bulk_load(df, "staging.probe", f"{root}/stage") == 3
     prof = {r.column_name: r for r in warehouse.refresh_statistics(spark, ["staging.probe"]).collect()}
     assert (prof["k"].distinct_count, prof["v"].null_count, prof["v"].min_value, prof["k"].max_value) == (2, 1, "a", "2")
+
+
+def test_copy_json_to_parquet_converts_to_target(spark):
+    src = Path(tempfile.mkdtemp(prefix="jcopy-"))
+    (src / "x").mkdir()
+    (src / "x" / "a.json").write_text('[{"id": "7", "price": 2.5}, {"id": "n/a", "price": null}]')
+    target = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("price", T.DoubleType())])
+    dst = copy.copy_json_to_parquet(spark, str(src), str(src / "out"), target)
+    assert sorted(spark.read.parquet(dst).collect(), key=lambda r: (r.id is None, r.id)) == [(7, 2.5), (None, None)]
