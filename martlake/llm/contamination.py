@@ -25,7 +25,7 @@ _NORMAL = bytearray(b" " * 256)
 for _byte in _WORD_BYTES:
     _NORMAL[_byte] = _byte
 _NORMAL[0x41:0x5B] = bytes(range(0x61, 0x7B))
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 #: Bytes of benchmark text in one automaton, which then takes up to about 200 MB.
 AUTOMATON_BYTES = 256 << 10
@@ -51,7 +51,7 @@ def _automaton(items: tuple[tuple[str | None, str | None], ...], width: int) ->
     """The windows of all items; each has its number of words and the ids of the items that hold it."""
     windows: dict[str, tuple[int, set]] = {}
     for item_id, text in items:
-        words = normalise(text).split()
+        words = normalise(text).strip(" ").split(" ") if normalise(text) else []
         for i in range(max(min(len(words), 1), len(words) - width + 1)):
             window = words[i : i + width]
             windows.setdefault(f" {' '.join(window)} ", (len(window), set()))[1].add(item_id)
