@@ -26,10 +26,12 @@ from martlake.llm.workers import ship_package
 from martlake.session import checkpoint_dir
 
 #: Coordinates that documents are posted under, and coordinates of the one-bit sketch.
-COORDINATES, SKETCH_BITS = 32, 256
+COORDINATES, SKETCH_BITS = 32, 1024
 #: Standard deviations below the expected agreement at the threshold that still count.
 _SLACK = 3.6
 _BITS = [f"bits_{i}" for i in range(SKETCH_BITS // 64)]
+#: The part of the sketch that every posting carries.
+_FIRST_BITS = _BITS[:4]
 
 
 def _numbers(count: int, seed: int) -> np.ndarray:
@@ -112,9 +114,15 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame
     return texts.mapInArrow(expand, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
-def _apart(a: str, b: str) -> Column:
+def _apart(a: str, b: str, columns: list[str]) -> Column:
     """The number of sketch bits in which two rows differ."""
-    return F.expr(" + ".join(f"bit_count({a}.{bits} ^ {b}.{bits})" for bits in _BITS))
+    return F.expr(" + ".join(f"bit_count({a}.{bits} ^ {b}.{bits})" for bits in columns))
+
+
+def _near(a: str, b: str, columns: list[str], share: float) -> Column:
+    """Whether the sketches of two rows allow for sets that share this much of their union."""
+    size, differ = 64 * len(columns), (1 - share) / 2
+    return _apart(a, b, columns) <= int(np.ceil(size * differ + _SLACK * (size * differ * (1 - differ)) ** 0.5))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -133,7 +141,7 @@ def _postings(nodes: DataFrame, least: int) -> DataFrame:
     # values that no other node has come first in the prefix and need no posting
     length = F.size("tokens") - (least - 1)
     prefixes = shared.where(length > 0).select("set_id", F.explode(F.slice("tokens", F.lit(1), length)).alias("at"))
-    return prefixes.select("set_id", "at.token").join(nodes.select("set_id", *_BITS), "set_id")
+    return prefixes.select("set_id", "at.token").join(nodes.select("set_id", *_FIRST_BITS), "set_id")
 
 
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80, rounds: int = 2) -> DataFrame:
@@ -149,8 +157,6 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     checkpoint_dir(documents.sparkSession)
     share = percent / 100
     least = int(COORDINATES * share - _SLACK * (COORDINATES * share * (1 - share)) ** 0.5)
-    differ = (1 - share) / 2
-    most = int(np.ceil(SKETCH_BITS * differ + _SLACK * (SKETCH_BITS * differ * (1 - differ)) ** 0.5))
 
     signed = signatures(documents, width).checkpoint()
     linkable = signed.where("doc_id is not null and set_id is not null")
@@ -168,20 +174,28 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         open_lists = left.groupBy("token").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("set_id", "token", F.lit(turn)).alias("draw"), "set_id", "component", *_BITS)).alias("met"),
+            F.min(F.struct(F.xxhash64("set_id", "token", F.lit(turn)).alias("draw"), "set_id", "component", *_FIRST_BITS)).alias("met"),
         )
         open_lists = open_lists.where("low < high")
         if turn < rounds:
             met = open_lists.select("token", "met.*").alias("y")
-            near = left.alias("x").join(met, F.expr("x.token = y.token and x.component <> y.component") & (_apart("x", "y") <= most))
-            closest = near.groupBy(F.col("x.set_id").alias("a")).agg(F.min_by("y.set_id", _apart("x", "y")).alias("b"))
-            pairs = closest
+            near = left.alias("x").join(
+                met, F.expr("x.token = y.token and x.component <> y.component") & _near("x", "y", _FIRST_BITS, share)
+            )
+            distance = _apart("x", "y", _FIRST_BITS)
+            pairs = near.groupBy(F.col("x.set_id").alias("a")).agg(F.min_by("y.set_id", distance).alias("b"))
         else:
-            rest = left.join(open_lists.select("token"), "token")
+            # every pair of groups that may still be linked, each pair of nodes at the first posting they share
+            own = postings.groupBy("set_id").agg(F.collect_list("token").alias("tokens"))
+            full = nodes.select("set_id", *_BITS).join(own, "set_id")
+            rest = left.select("set_id", "token", "component").join(open_lists.select("token"), "token").join(full, "set_id")
             near = rest.alias("x").join(
-                rest.alias("y"), F.expr("x.token = y.token and x.component < y.component") & (_apart("x", "y") <= most)
+                rest.alias("y"),
+                F.expr("x.token = y.token and x.component < y.component")
+                & _near("x", "y", _BITS, share)
+                & F.expr("x.token = array_min(array_intersect(x.tokens, y.tokens))"),
             )
-            pairs = near.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+            pairs = near.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         links = links.union(_confirmed(pairs, sets, percent)).checkpoint()
         groups = connected_components(links)
         left = postings.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
