@@ -46,12 +46,15 @@ def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     width = length - _GRAM + 1
     order = (hashes >> np.uint64(32)).astype(np.uint32)
     least = _sliding(order, width, np.minimum)
+    # only strings inside one text choose anchors, so the choice doesn't depend on the texts beside it
+    ends = np.repeat(texts.offsets[1:], np.diff(texts.offsets))[: len(least)]
+    least[at[: len(least)] + length > ends] = 0
     edge = np.zeros(width - 1, np.uint32)
     chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == order)
     text = np.searchsorted(texts.offsets, chosen, "right") - 1
     low = np.maximum(chosen + _GRAM - length, texts.offsets[text])
     high = np.minimum(chosen + length, texts.offsets[text + 1])
-    inside = (chosen + _GRAM <= high) & (high - low >= length)
+    inside = (order[chosen] > 0) & (chosen + _GRAM <= high) & (high - low >= length)
     chosen, low, high = chosen[inside], low[inside], high[inside]
     around = mix(hash_spans(sums, low, high) + (chosen - low).astype(np.uint64))
     return hashes[chosen], around, low, high
