@@ -76,6 +76,7 @@ def with_corpus_counts(
     keys_of: Callable[[pa.Table], list[tuple[np.ndarray, np.ndarray]]],
     use: Callable[[pa.Table, list[tuple[np.ndarray, np.ndarray, int, int]]], pa.Table],
     schema: str | StructType,
+    same_keys: Callable[[pa.Table], list[np.ndarray]] | None = None,
 ) -> DataFrame:
     """Apply `use` to each block of documents with the corpus-wide counts of its keys.
 
@@ -83,7 +84,8 @@ def with_corpus_counts(
     distinct 64-bit keys in ascending order and their counts in the block (32-bit).
     `use(block, found)` gets for each kind the keys, their totals over all blocks, the
     sum of all totals and the number of keys with a total above zero. Totals of the
-    first kind are exact up to 2**53, those of others have seven digits.
+    first kind are exact up to 2**53, those of others have seven digits. `same_keys` may
+    give a block's keys again at less cost than `keys_of`.
     """
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = min(shards, 1 << 16)
@@ -102,7 +104,8 @@ def with_corpus_counts(
 
     def score(_: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
         found = []
-        for kind, (keys, _counts) in enumerate(keys_of(block), 1):
+        asked = same_keys(block) if same_keys else [keys for keys, _ in keys_of(block)]
+        for kind, keys in enumerate(asked, 1):
             own = sorted((r for r in answers.to_pylist() if r["kind"] == kind), key=lambda r: r["shard"])
             order, _bounds = _by_shard(keys, shards)
             totals = np.zeros(len(keys))

@@ -3,9 +3,9 @@
 Anchors narrow the search: among any `length` bytes, the start of the short string with
 the least hash is one, so equal passages have equal anchors at equal places. Where an
 anchor's whole surroundings are the same at each of its occurrences, all of it repeats. The
-surroundings that differ between occurrences go into one suffix array for each block of
-documents, whose common prefixes show the distinct strings of `length` bytes; the blocks'
-sorted strings are then merged by binary search, which finds those that repeat in other blocks.
+surroundings that differ between occurrences go into suffix arrays, some documents at a
+time, whose common prefixes show the distinct strings of `length` bytes; the
+sorted strings of all blocks are then merged by binary search, which finds those that repeat in other blocks.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from martlake.llm.suffix_arrays import repeat_groups
 from martlake.llm.textarrays import Texts, byte_sums, hash_spans, mix, text_slices
 
 _GRAM = 40
+#: Bytes of text in one suffix array, or those of one longer text.
+PART_BYTES = 1 << 20
 
 
 def _sliding(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
@@ -84,27 +86,45 @@ def _ranges(packed: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(x, np.int32).reshape(-1, 2) for x in packed.to_pylist()]
 
 
-def _windows(block: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
-    """A key for each string of `length` bytes in the open ranges, whether it comes twice, and the ranges (row, start, count)."""
-    pieces, places = [], []
+def _open_parts(block: pa.Table, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]]:
+    """The open ranges some at a time: their bytes, the starts of all strings of `length` bytes inside one
+    range, and the ranges as (row, start, strings)."""
+    pieces, places, size = [], [], 0
     for row, (text, ranges) in enumerate(zip(block["text"], _ranges(block["_open"]), strict=True)):
-        if len(ranges):
-            raw = np.frombuffer(text.as_buffer(), np.uint8)
-            for low, high in ranges.tolist():
-                pieces.append(raw[low:high])
-                places.append((row, low, high - low - length + 1))
-    if not pieces:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), places
-    data = np.concatenate(pieces)
+        raw = np.frombuffer(text.as_buffer(), np.uint8) if len(ranges) else None
+        for low, high in ranges.tolist():
+            pieces.append(raw[low:high])
+            places.append((row, low, high - low - length + 1))
+            size += high - low
+        if size >= PART_BYTES:
+            yield _part(pieces, places, length)
+            pieces, places, size = [], [], 0
+    if pieces:
+        yield _part(pieces, places, length)
+
+
+def _part(pieces: list[np.ndarray], places: list, length: int) -> tuple[np.ndarray, np.ndarray, list]:
     sizes = np.array([len(piece) for piece in pieces])
     counts = sizes - length + 1
     starts = np.arange(counts.sum()) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts)
-    group = repeat_groups(data, starts, length)
-    _, first, inverse, copies = np.unique(group, return_index=True, return_inverse=True, return_counts=True)
-    keys = np.zeros(len(first), np.uint64)
-    sums = byte_sums(data)
-    keys[:] = hash_spans(sums, starts[first], starts[first] + length)
-    return keys[inverse], copies[inverse], places
+    return np.concatenate(pieces), starts, places
+
+
+def _distinct_strings(block: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the distinct strings in the open ranges and how often each comes, from suffix arrays of the parts."""
+    keys, copies = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for data, starts, _ in _open_parts(block, length):
+        _, first, count = np.unique(repeat_groups(data, starts, length), return_index=True, return_counts=True)
+        keys.append(hash_spans(byte_sums(data), starts[first], starts[first] + length))
+        copies.append(count)
+    distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(inverse, np.concatenate(copies), len(distinct))
+
+
+def _string_keys(block: pa.Table, length: int) -> np.ndarray:
+    """The key of every string in the open ranges, in order."""
+    found = [hash_spans(byte_sums(data), starts, starts + length) for data, starts, _ in _open_parts(block, length)]
+    return np.concatenate([np.zeros(0, np.uint64), *found])
 
 
 def find_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
@@ -131,15 +151,16 @@ def find_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
                 out += _pack(texts, low[chosen], high[chosen])
         return block.append_column("_open", pa.array(open_, pa.binary())).append_column("_settled", pa.array(settled, pa.binary()))
 
-    def windows(block: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-        keys, copies, _ = _windows(block, length)
-        distinct, first = np.unique(keys, return_index=True)
-        return [(distinct, copies[first])]
+    def strings(block: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [_distinct_strings(block, length)]
+
+    def same_strings(block: pa.Table) -> list[np.ndarray]:
+        return [np.unique(_string_keys(block, length))]
 
     def spans(block: pa.Table, found: list) -> pa.Table:
         [(distinct, totals, *_)] = found
-        keys, _, places = _windows(block, length)
-        again = totals[np.searchsorted(distinct, keys)] > 1
+        again = (totals > 1)[np.searchsorted(distinct, _string_keys(block, length))]
+        places = [place for *_, part in _open_parts(block, length) for place in part]
         covered = [[(a, b) for a, b in ranges.tolist()] for ranges in _ranges(block["_settled"])]
         edges = np.flatnonzero(np.diff(np.concatenate([[0], again.astype(np.int8), [0]]))).reshape(-1, 2)
         ends = np.cumsum([count for *_, count in places])
@@ -160,7 +181,7 @@ def find_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     marked = with_corpus_counts(given, anchors, open_ranges, StructType([*given.schema, *ranges]))
     place = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
     schema = StructType([*given.drop("_block").schema, StructField("spans", ArrayType(place))])
-    return with_corpus_counts(marked, windows, spans, schema)
+    return with_corpus_counts(marked, strings, spans, schema, same_strings)
 
 
 def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
