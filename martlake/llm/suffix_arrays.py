@@ -1,4 +1,4 @@
-"""Suffix arrays of byte strings in numpy, sorted as deep as repeats of a given length need."""
+"""Suffix arrays of byte strings and their common prefixes in numpy."""
 
 from __future__ import annotations
 
@@ -14,8 +14,8 @@ def _eight_bytes(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
-    """The order of all suffixes by their first `depth` bytes at least, after Larsson and Sadakane.
+def suffix_array(data: np.ndarray) -> np.ndarray:
+    """The order of all suffixes, after Larsson and Sadakane.
 
     Suffixes are first sorted by eight bytes. Then only groups of still equal ones are
     refined, by the ranks of what follows them, so each round doubles the sorted depth.
@@ -28,11 +28,11 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     place = np.arange(1, size + 1)
     rank[order] = np.maximum.accumulate(np.where(opens, place, 0))
     sorted_to = 8
-    while sorted_to < depth:
+    while True:
         single = opens & np.append(opens[1:], True)
         unsorted = np.flatnonzero(~single)
         if not len(unsorted):
-            break
+            return order
         suffixes = order[unsorted]
         key = rank[suffixes] * (size + 1) + rank[np.minimum(suffixes + sorted_to, size)]
         by_key = np.argsort(key, kind="stable")
@@ -43,7 +43,6 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
         first = np.maximum.accumulate(np.where(opens, place, 0))
         rank[order[unsorted]] = first[unsorted]
         sorted_to *= 2
-    return order
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, most: int, stretches: int = 8192) -> np.ndarray:
@@ -90,7 +89,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int, stretches: i
 
 def repeat_groups(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A number for the `length`-byte string at each of `starts`, equal for equal strings."""
-    order = suffix_array(data, length)
+    order = suffix_array(data)
     new = common_prefixes(data, order, length) < length
     group = np.empty(len(data), np.int64)
     group[order] = np.cumsum(new)
