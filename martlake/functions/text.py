@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # R1 email rule: local part of letters, digits and ._%+-, an at sign, a domain
 # of letters, digits, dots and hyphens, a dot, and two or more letters.
-EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
+EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 
 
 def _c(c: Column | str) -> Column:

@@ -71,12 +71,15 @@ def customer_activity(fact: DataFrame, start: dt.date | None, end: dt.date | Non
         F.sum("Quantity").cast("bigint").alias("TotalQuantity"),
         F.sum("SalesAmount").cast(MONEY).alias("TotalSalesAmount"),
         F.sum("DiscountAmount").cast(MONEY).alias("TotalDiscountAmount"),
-        F.round(F.avg("SalesAmount"), 2).cast(MONEY).alias("AverageOrderValue"),
+        F.sum((F.col("SalesAmount") * 100).cast("bigint")).alias("_cents"),
+        F.count("SalesAmount").alias("_lines"),
         F.sum("NetProfitAmount").cast(MONEY).alias("LifetimeValue"),
         F.max("OrderDate").alias("_last"),
         F.min("OrderDate").alias("_first"),
     )
-    return agg.select(
+    # in whole numbers: a decimal average would be rounded twice
+    mean = F.expr("if(_cents < 0, -1, 1) * ((2 * abs(_cents) + _lines) div (2 * nullif(_lines, 0))) / 100").cast(MONEY)
+    return agg.withColumn("AverageOrderValue", mean).select(
         "CustomerKey",
         F.lit(int(as_of.strftime("%Y%m%d"))).alias("ActivityDateKey"),
         "FirstPurchaseDateKey", "LastPurchaseDateKey", "TotalOrders", "TotalQuantity",

@@ -15,10 +15,6 @@ DATE_DIMENSION_COLUMNS = [
     "FiscalMonth", "IsWeekend", "IsHoliday",
 ]
 
-# A calendar of up to this many days is broadcast to every join; it is 27 years
-# of days and a few megabytes at most.
-BROADCAST_DAYS = 10_000
-
 
 def date_dimension(spark: SparkSession, start: dt.date, end: dt.date, fiscal_first_month: int = 7) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive; empty when start > end."""
@@ -42,7 +38,7 @@ def date_dimension(spark: SparkSession, start: dt.date, end: dt.date, fiscal_fir
         F.dayofweek(d).isin(1, 7).alias("IsWeekend"),
         F.lit(False).alias("IsHoliday"),
     )
-    return F.broadcast(out) if n_days <= BROADCAST_DAYS else out
+    return F.broadcast(out)  # bounded by the days of its range, about 100 bytes each
 
 
 def extend_date_dimension(existing: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, limit: int = 1000) -> list:
-    """Keys holding at least ``min_share`` of the rows (at most ``limit`` of them, so the list is bounded).
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
+    """Keys holding at least ``min_share`` of the rows.
 
     One grouped count with map-side combining; only the qualifying keys reach
     the driver, and there can be at most ``1 / min_share`` of them.
@@ -24,7 +24,7 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, limit: int = 1000
     total = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     if not total:
         return []
-    rows = counts.where(F.col("_n") >= F.lit(min_share * total)).orderBy(F.col("_n").desc()).limit(limit).collect()
+    rows = counts.where(F.col("_n") >= F.lit(min_share * total)).orderBy(F.col("_n").desc()).collect()
     return [r[key] for r in rows]
 
 
@@ -32,7 +32,7 @@ def split_hot_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, how: st
     """``fact.join(dim, key, how)`` with the rows of ``hot`` keys joined by broadcast.
 
     The dimension rows of the hot keys are bounded by the number of hot keys,
-    which ``hot_keys`` caps; the remaining keys are joined as usual.
+    at most ``1 / min_share``; the remaining keys are joined as usual.
     """
     if not hot:
         return fact.join(dim, key, how)

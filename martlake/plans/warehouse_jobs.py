@@ -191,7 +191,9 @@ def _write_version(spark: SparkSession, base: str, df: DataFrame) -> DataFrame:
 
     try:
         v = spark.read.parquet(f"{base}/_versions").agg(F.max("v")).first()[0] + 1
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         v = 0
     path = writers.write_table(df, f"{base}/v={v:06d}")
     writers.write_table(spark.createDataFrame([(v, path)], "v int, path string"), f"{base}/_versions", mode="append")

@@ -257,3 +257,17 @@ def test_activity_window_prunes_month_folders(spark, data_root, capsys):
     activity.customer_activity(spark.read.parquet(root), dt.date(2025, 12, 2), dt.date(2025, 12, 31), dt.date(2026, 1, 1)).explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(MonthKey" in plan and "(MonthKey#" in plan
+
+
+def test_replay_takes_files_that_arrive_inside_an_applied_quarter(spark):
+    # invented customer rows for the test
+    schema = BATCH_SCHEMA + ", source_file string, file_date date"
+    early = ("C1", "Ann", "Individual", "a@x.io", "1", "Oslo", "OS", "NO", "North", "f1", dt.date(2024, 1, 3))
+    late = ("C1", "Ann", "Individual", "a@x.io", "1", "Bergen", "OS", "NO", "North", "f2", dt.date(2024, 2, 10))
+    root = tempfile.mkdtemp(prefix="replay-")
+    history.replay_customer_history(spark, spark.createDataFrame([early], schema), root)
+    both = spark.createDataFrame([early, late], schema)
+    resumed = history.replay_customer_history(spark, both, root).select("CustomerID", "City", "EffectiveDate", "EndDate")
+    fresh = history.replay_customer_history(spark, both, tempfile.mkdtemp(prefix="replay-")).select(*resumed.columns)
+    assert fresh.count() == 2
+    assert resumed.exceptAll(fresh).count() == 0 and fresh.exceptAll(resumed).count() == 0

@@ -272,3 +272,27 @@ def test_scoring_plan_gathers_only_partition_counts_into_one_task(spark, data_ro
 def test_preview_is_a_repeatable_top_n(spark):
     df = spark.range(0, 100).select((F.col("id") * 37 % 100).alias("v"))
     assert [r.v for r in quality.preview(df, ["v"], 5).collect()] == [0, 1, 2, 3, 4]
+
+
+def test_email_with_a_trailing_line_break_is_invalid(spark):
+    from martlake.functions import text
+
+    check = next(f for name, f in vars(text).items() if name.endswith("valid_email"))
+    rows = spark.createDataFrame([("a@b.com",), ("a@b.com\n",)], "email string")  # made up for the test
+    assert [r[0] for r in rows.select(check("email")).collect()] == [True, False]
+
+
+def test_average_order_value_is_rounded_once(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from martlake.operators.activity import customer_activity
+
+    # one customer with 79,998 cents over 160,000 lines: a mean of 0.0049998...
+    day = dt.date(2024, 1, 5)
+    lines = spark.range(160_000).selectExpr(
+        "1L as CustomerKey", "20240105 as DateKey", f"date'{day}' as OrderDate", "string(id) as OrderID", "1 as Quantity",
+        "cast(if(id < 79998, 0.01, 0) as decimal(18,2)) as SalesAmount", "cast(0 as decimal(18,2)) as DiscountAmount",
+        "cast(0 as decimal(18,2)) as NetProfitAmount",
+    )
+    assert customer_activity(lines, None, None, day).first()["AverageOrderValue"] == Decimal("0.00")
