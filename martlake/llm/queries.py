@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martlake.llm.byte_pairs import token_digests
 from martlake.llm.contamination import contamination_report
 from martlake.llm.labelled import fold
+from martlake.llm.languages import add_languages, learn_languages, main_language
 from martlake.llm.language_model import score_texts
 from martlake.llm.line_quality import score_quality
 from martlake.llm.near_duplicates import near_duplicate_groups
@@ -91,3 +92,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_lengths(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 1,024 tokens."""
     return length_report(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of each document and its share of the text; one fold in three is never learned from."""
+    documents = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False))
+    found = add_languages(documents.drop("lang"), learn_languages(documents.where(~held_out)))
+    name, share = main_language()
+    return found.select("doc_id", held_out.alias("held_out"), name.alias("lang_pred"), share.alias("score"))
