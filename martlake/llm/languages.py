@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
@@ -142,16 +143,16 @@ def add_languages(documents: DataFrame, languages: Languages, into: str = "langu
         for batch in batches:
             shares = [infer_shares(texts, given.value) for texts in text_slices(batch.column(place))]
             shares = np.concatenate(shares or [np.zeros((0, len(names)))])
-            shares[~batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)] = 0
+            letters = pc.fill_null(pc.match_substring_regex(batch.column(place), r"\p{L}"), False)
+            shares[~letters.to_numpy(zero_copy_only=False)] = 0
             row, column = np.nonzero(shares > 0)
             bounds = pa.array(np.searchsorted(row, np.arange(len(shares) + 1)), pa.int32())
             keys = pa.array([names[i] for i in column], pa.string())
             found = pa.MapArray.from_arrays(bounds, keys, pa.array(shares[row, column].astype(np.float64)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], schema.names)
 
     ship_package(documents.sparkSession)
-    has_letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return kept.select("*", has_letters.alias("has_letters")).mapInArrow(infer, schema)
+    return kept.mapInArrow(infer, schema)
 
 
 def main_language(languages: str = "languages") -> tuple[Column, Column]:

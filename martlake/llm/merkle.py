@@ -33,8 +33,8 @@ with recursive climb(place, step, next, slot, hash, siblings) as (
   select place, 0, parent, slot, hash, cast('' as binary) from {leaves}
   union all
   select c.place, c.step + 1, n.parent, n.slot,
-         unhex(sha2(concat(left(n.children, 64 * c.slot), lower(hex(c.hash)), substr(n.children, 64 * c.slot + 65)), 256)),
-         unhex(concat(left(n.children, 64 * c.slot), substr(n.children, 64 * c.slot + 65)))
+         unhex(sha2(lower(hex(concat(left(n.children, 32 * c.slot), c.hash, substr(n.children, 32 * c.slot + 33)))), 256)),
+         concat(left(n.children, 32 * c.slot), substr(n.children, 32 * c.slot + 33))
   from climb c join {nodes} n on n.id = c.next and n.stretch = c.place div {stretch}
 )
 select place, step, hash, siblings from climb
@@ -92,7 +92,7 @@ def _raised(nodes: DataFrame) -> DataFrame:
     grouped = nodes.where("size > 1").groupBy("first", "part", "parts", "size", F.floor(F.col("at") / FAN).alias("at"))
     return grouped.agg(
         F.min("low").alias("low"), F.max("high").alias("high"), F.array_join(F.transform(children, lambda x: x["hash"]), "").alias("children")
-    ).withColumns({"size": F.ceil(F.col("size") / FAN), "hash": F.sha2("children", 256)})
+    ).withColumns({"size": F.ceil(F.col("size") / FAN), "hash": F.sha2("children", 256), "children": F.unhex("children")})
 
 
 def _grow(leaves: DataFrame, size: int, folder: str, top: bool) -> tuple[list[DataFrame], DataFrame]:
@@ -171,7 +171,7 @@ def audit_rows(
 def _climb(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """For each leaf's place, the digest of its siblings up to the root and the root that its held digest folds into."""
     spark = leaves.sparkSession
-    nodes = spark.createDataFrame([], "id long, parent long, slot int, children string, stretch long")
+    nodes = spark.createDataFrame([], "id long, parent long, slot int, children binary, stretch long")
     for level in levels:
         stretches = F.sequence(F.floor(F.col("low") / STRETCH), F.floor(F.col("high") / STRETCH))
         nodes = nodes.union(level.select("id", "parent", "slot", "children", F.explode(stretches).alias("stretch")))

@@ -69,10 +69,10 @@ def test_languages_of_mixed_texts(spark, speech):
         (1, speech("aa", 60), {"aa": 1}), (2, f"{speech('bb', 90)} {speech('cc', 30)}", {"bb": 0.75, "cc": 0.25}), (3, speech("cc", 1), {"cc": 1}),
         (4, "", {}), (5, None, {}), (6, " 12 ## ", {}), (7, speech("bb", 60_000), {"bb": 1}), (7, speech("aa", 60), {"aa": 1}),
     ]
-    documents = spark.createDataFrame([(i, t, 5, 6) for i, t, _ in asked], "doc_id long, text string, languages int, has_letters int")
+    documents = spark.createDataFrame([(i, t, 5, 6) for i, t, _ in asked], "doc_id long, text string, languages int, n int")
     name, share = main_language()
     rows = add_languages(documents, learned).withColumns({"name": name, "share": share}).collect()
-    assert len(rows) == len(asked) and {r["has_letters"] for r in rows} == {6}
+    assert len(rows) == len(asked) and {r["n"] for r in rows} == {6}
     for row, (_, _, expected) in zip(rows, asked, strict=True):
         assert row["languages"] == pytest.approx(expected, abs=0.05)
         assert row["name"] == max(expected, key=expected.get, default="und")
