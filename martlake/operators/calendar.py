@@ -47,3 +47,9 @@ def extend_date_dimension(existing: DataFrame, start: dt.date, end: dt.date) ->
     fresh = date_dimension(spark, start, end)
     missing = fresh.join(existing.select("DateKey"), "DateKey", "left_anti")
     return existing.unionByName(missing.select(*existing.columns))
+
+
+def extend_to_dates(existing: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The calendar with a day for every date between the earliest and the latest one in ``rows``; nothing to add without any."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    return existing if first is None else extend_date_dimension(existing, first, last)

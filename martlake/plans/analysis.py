@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.functions import text
-from martlake.plans.history import scd2_customer_history_replay
-from martlake.plans.model import Model, with_model
+from martlake.operators import cleansing, facts
+from martlake.operators.calendar import date_dimension
+from martlake.operators.scd import scd2_replay
+from martlake.plans.history import PRODUCT_DIM_COLUMNS, PRODUCT_SPEC, accepted_products, scd2_customer_history_replay
+from martlake.plans.model import CALENDAR_END, CALENDAR_START, Model, with_model
+from martlake.sources.readers import read_table
 
 TOTAL = "decimal(28,2)"
 #: Products of one basket that a task pairs with the others.
@@ -307,3 +311,119 @@ def repeat_purchase_chances(sales: DataFrame, cutoff: dt.date, horizon_days: int
 def predict_repeat_purchase(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 9, 30)) -> DataFrame:
     """How likely each customer is to buy in the quarter after `cutoff`."""
     return repeat_purchase_chances(Model(spark, root).fact_sales, cutoff)
+
+
+# --- product versions ----------------------------------------------------------------------------
+
+
+def product_history(docs: DataFrame) -> DataFrame:
+    """Every version of every product, from its documents applied day by day.
+
+    Of several documents on one day the latest counts, of equal ones the first by all columns.
+    """
+    ties = [F.col(c).asc_nulls_first() for c in docs.columns if c not in ("ProductID", "exported_at")]
+    daily = cleansing.dedupe_by_key(docs.withColumn("day", F.to_date("exported_at")), ["ProductID", "day"], [F.col("exported_at").desc(), *ties])
+    daily = accepted_products(cleansing.standardize_products(daily))
+    types = {"ProductKey": "long", "EffectiveDate": "date", "EndDate": "date", "IsCurrent": "boolean"}
+    columns = [f"{c} {types.get(c) or docs.schema[c].dataType.simpleString()}" for c in PRODUCT_DIM_COLUMNS]
+    return scd2_replay(docs.sparkSession.createDataFrame([], ", ".join(columns)), daily, PRODUCT_SPEC, "day")
+
+
+def sales_by_version(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Sales under each version of a product, unsold versions too; lines outside all versions by ProductKey alone."""
+    sold = sales.groupBy("ProductKey", "OrderDate").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("units"), F.sum("SalesAmount").alias("sales"), F.sum("GrossProfitAmount").alias("profit")
+    )
+    known = versions.select(text.key_digits("ProductID").alias("number"), "EffectiveDate", "EndDate", "IsCurrent", "UnitPrice")
+    valid = F.expr("ProductKey = number and OrderDate >= EffectiveDate and (EndDate is null or OrderDate <= EndDate)")
+    total = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind)
+    return (
+        sold.join(known, valid, "full_outer")
+        .groupBy(F.coalesce("number", "ProductKey").alias("ProductKey"), "EffectiveDate", "EndDate", "IsCurrent", "UnitPrice")
+        .agg(
+            total("lines", "long").alias("Lines"), total("units", "long").alias("UnitsSold"),
+            total("sales", TOTAL).alias("TotalSales"), total("profit", TOTAL).alias("TotalGrossProfit"),
+        )
+    )
+
+
+def sales_per_product_version(spark: SparkSession, root: str) -> DataFrame:
+    """What each version of a product sold, to see how demand followed its price and description."""
+    return sales_by_version(Model(spark, root).fact_sales, product_history(read_table(spark, root, "product_docs")))
+
+
+# --- the active customer base ------------------------------------------------------------------
+
+
+def customer_churn_daily(spark: SparkSession, root: str, active_days: int = 90) -> DataFrame:
+    """Customers active on each day, and who joined, came back or lapsed on it.
+
+    A purchase keeps a customer active for `active_days` more days. Days in a row without a
+    gap form one stay, which adds a customer on its first day and takes them off after its last.
+    """
+    days = Model(spark, root).fact_sales.select("CustomerKey", F.col("OrderDate").alias("day")).distinct()
+    order = Window.partitionBy("CustomerKey").orderBy("day")
+    near = days.withColumns({"before": F.lag("day").over(order), "next": F.lead("day").over(order)})
+    starts = near.where(f"before is null or datediff(day, before) > {active_days + 1}").select(
+        "day", F.col("before").isNull().cast("int").alias("new"), F.col("before").isNotNull().cast("int").alias("back"), F.lit(0).alias("gone")
+    )
+    ends = near.where(f"next is null or datediff(next, day) > {active_days + 1}").select(
+        F.date_add("day", active_days + 1).alias("day"), F.lit(0).alias("new"), F.lit(0).alias("back"), F.lit(1).alias("gone")
+    )
+    # a purchase right after the last active day leaves no gap in the count of active customers
+    changes = starts.union(ends).groupBy("day").agg(F.sum("new").alias("new"), F.sum("back").alias("back"), F.sum("gone").alias("gone"))
+    known = changes.join(date_dimension(spark, CALENDAR_START, CALENDAR_END).select(F.col("FullDate").alias("day")), "day", "full_outer")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    so_far = Window.orderBy("day")  # one row for each day
+    return known.select(
+        F.col("day").alias("Day"), F.sum(count("new") + count("back") - count("gone")).over(so_far).alias("ActiveCustomers"),
+        count("new").alias("NewCustomers"), count("back").alias("ReturnedCustomers"), count("gone").alias("LapsedCustomers"),
+    ).where(F.col("Day").between(F.lit(CALENDAR_START), F.lit(CALENDAR_END)))
+
+
+CUSTOMER_CHURN_DAILY_SQL = with_model(
+    """, bought AS (SELECT DISTINCT CustomerKey, OrderDate AS day FROM fact),
+active AS (SELECT DISTINCT CustomerKey, CAST(unnest(generate_series(day, day + INTERVAL 90 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM bought),
+firsts AS (SELECT CustomerKey, min(day) AS day FROM bought GROUP BY ALL)
+SELECT FullDate AS Day,
+  (SELECT count(*) FROM active a WHERE a.day = FullDate) AS ActiveCustomers,
+  (SELECT count(*) FROM firsts f WHERE f.day = FullDate) AS NewCustomers,
+  (SELECT count(*) FROM bought b JOIN firsts f USING (CustomerKey) WHERE b.day = FullDate AND f.day < FullDate
+    AND (b.CustomerKey, b.day - 1) NOT IN (SELECT (CustomerKey, day) FROM active)) AS ReturnedCustomers,
+  (SELECT count(*) FROM active a WHERE a.day = FullDate - 1 AND (a.CustomerKey, a.day + 1) NOT IN (SELECT (CustomerKey, day) FROM active)) AS LapsedCustomers
+FROM calendar"""
+)
+
+
+# --- changes after the books closed -----------------------------------------------------------------
+
+
+def changes_after_close(orders: DataFrame, close_days: int = 3) -> DataFrame:
+    """For each month, its sales as known when it closed and as known now, and how many lines differ.
+
+    A month closes when day `close_days` of the next one ends. Each order line is
+    judged once for every month in which one of its versions lies.
+    """
+    line = ["OrderID", "OrderLineNumber"]
+    now = facts.fact_lines(cleansing.silver_sales(orders)).select(*line, F.trunc("OrderDate", "month").alias("month"), F.col("SalesAmount").alias("now"))
+    months = orders.select(*line, F.trunc("OrderDate", "month").alias("month")).distinct()
+    closed = F.date_add(F.add_months("month", 1), close_days).cast("timestamp_ntz")
+    known = orders.join(months, line).where(F.col("ModifiedDate").isNull() | (F.col("ModifiedDate") < closed))
+    # a line's versions compete for each month apart, so the month becomes a part of its order's name
+    named = known.withColumn("OrderID", F.concat(F.date_format("month", "yyyy-MM-dd"), "OrderID"))
+    then = facts.fact_lines(cleansing.silver_sales(named.drop("month"))).select(
+        F.substring("OrderID", 11, 2**31 - 1).alias("OrderID"), "OrderLineNumber", F.to_date(F.substring("OrderID", 1, 10)).alias("month"),
+        F.trunc("OrderDate", "month").alias("own"), F.col("SalesAmount").alias("then"),
+    )
+    both = now.join(then.where("month = own").drop("own"), [*line, "month"], "full_outer")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(TOTAL)
+    return both.groupBy(F.col("month").alias("SalesMonth")).agg(
+        total("then").alias("SalesAtClose"), total("now").alias("SalesNow"),
+        F.count_if(F.col("then").isNull()).alias("LinesAdded"), F.count_if(F.col("now").isNull()).alias("LinesRemoved"),
+        F.count_if(F.col("then") != F.col("now")).alias("LinesCorrected"),
+    )
+
+
+def sales_changed_after_close(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's sales changed after its books had closed."""
+    return changes_after_close(read_table(spark, root, "order_lines"))

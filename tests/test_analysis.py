@@ -85,3 +85,35 @@ def test_predictions_ignore_later_lines(spark, data_root):
     every = dict(analysis.repeat_purchase_chances(sales, cutoff).collect())
     assert every == pytest.approx(dict(analysis.repeat_purchase_chances(past, cutoff).collect())) and every
     assert analysis.repeat_purchase_chances(sales.limit(0), cutoff).count() == 0
+
+
+def test_sales_under_each_price(spark):
+    docs = [("P5", 1.0, 0), ("P5", 2.0, 10), ("P5", 2.0, 20), ("P6", 3.0, 0)]
+    made = spark.createDataFrame(
+        [(i, "Lamp", "Home", None, None, price, None, None, dt.datetime(2025, 1, 1) + dt.timedelta(days=day), "f") for i, price, day in docs],
+        "ProductID string, ProductName string, Category string, SubCategory string, Brand string, UnitPrice double, StandardCost double, "
+        "ListPrice double, exported_at timestamp_ntz, source_file string",
+    )
+    sold = [(5, -1), (5, 9), (5, 10), (5, 40), (7, 1)]
+    lines = spark.createDataFrame([(p, DAY + dt.timedelta(days=d), 2, Decimal(5), Decimal(1)) for p, d in sold],
+                                  "ProductKey long, OrderDate date, Quantity int, SalesAmount decimal(18,2), GrossProfitAmount decimal(18,2)")
+    rows = analysis.sales_by_version(lines, analysis.product_history(made)).collect()
+    assert {(r["ProductKey"], r["UnitPrice"], r["IsCurrent"]): (r["Lines"], r["UnitsSold"]) for r in rows} == {
+        (5, 1.0, False): (1, 2), (5, 2.0, True): (2, 4), (6, 3.0, True): (0, 0), (5, None, None): (1, 2), (7, None, None): (1, 2)
+    }
+
+
+def test_lines_that_changed_after_the_close(spark, data_root):
+    orders = spark.read.parquet(str(data_root / "sf0.001" / "order_lines.parquet"))
+    first = orders.where("DiscountAmount is not null").first().asDict()
+    version = lambda order, day, changed, **values: tuple((first | {"OrderID": order, "OrderDate": day, "ModifiedDate": changed, "Quantity": 1} | values).values())
+    march, april, late = dt.date(2025, 3, 9), dt.date(2025, 4, 9), dt.datetime(2025, 4, 4)
+    rows = [
+        version("same", march, None), version("same", march, dt.datetime(2025, 4, 3, 23)), version("late", march, late),
+        version("corrected", march, None), version("corrected", march, late, Quantity=2),
+        version("withdrawn", march, None), version("withdrawn", march, late, DiscountAmount=None),
+        version("moved", march, None), version("moved", april, late),
+    ]
+    found = {r["SalesMonth"].month: r for r in analysis.changes_after_close(spark.createDataFrame(rows, orders.schema)).collect()}
+    assert {m: tuple(r)[3:] for m, r in found.items()} == {3: (1, 2, 1), 4: (0, 0, 0)}
+    assert found[4]["SalesAtClose"] == found[4]["SalesNow"] > 0
