@@ -4,8 +4,8 @@ Anchors narrow the search: among any `length` bytes, the start of the short stri
 the least hash is one, so equal passages have equal anchors at equal places. Where an
 anchor's whole surroundings are the same at each of its occurrences, all of it repeats. The
 surroundings that differ between occurrences go into suffix arrays, some documents at a
-time, whose common prefixes show the distinct strings of `length` bytes; the
-sorted strings of all blocks are then merged by binary search, which finds those that repeat in other blocks.
+time. Neighbours there that share `length` bytes repeat. One string of each group of equal
+ones is then looked up in all other parts of the corpus, by binary search in sorted keys.
 """
 
 from __future__ import annotations
@@ -16,15 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from martlake.llm.corpus_counts import deal_blocks, with_corpus_counts
-from martlake.llm.suffix_arrays import repeat_groups
-from martlake.llm.textarrays import Texts, byte_sums, hash_spans, mix, text_slices
+from martlake.llm.corpus_counts import with_corpus_counts
+from martlake.llm.suffix_arrays import repeated_starts
+from martlake.llm.textarrays import Texts, byte_sums, hash_spans, mix, span_draws, text_slices
+from martlake.session import run_folder
 
 _GRAM = 40
 #: Bytes of text in one suffix array, or those of one longer text.
 PART_BYTES = 1 << 20
+#: Bytes of text that a task holds at a time, or those of one longer text.
+BLOCK_BYTES = 6 << 20
 
 
 def _sliding(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
@@ -44,9 +47,8 @@ def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
         return none
     sums = byte_sums(texts.data)
     at = np.arange(len(texts.data) - _GRAM + 1)
-    hashes = hash_spans(sums, at, at + _GRAM)
     width = length - _GRAM + 1
-    order = (hashes >> np.uint64(32)).astype(np.uint32)
+    order = span_draws(sums, _GRAM)
     least = _sliding(order, width, np.minimum)
     # only strings inside one text choose anchors, so the choice doesn't depend on the texts beside it
     ends = np.repeat(texts.offsets[1:], np.diff(texts.offsets))[: len(least)]
@@ -59,7 +61,7 @@ def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     inside = (order[chosen] > 0) & (chosen + _GRAM <= high) & (high - low >= length)
     chosen, low, high = chosen[inside], low[inside], high[inside]
     around = mix(hash_spans(sums, low, high) + (chosen - low).astype(np.uint64))
-    return hashes[chosen], around, low, high
+    return hash_spans(sums, chosen, chosen + _GRAM), around, low, high
 
 
 def _slices(block: pa.Table) -> list[Texts]:
@@ -90,7 +92,7 @@ def _open_parts(block: pa.Table, length: int) -> Iterator[tuple[np.ndarray, np.n
     """The open ranges some at a time: their bytes, the starts of all strings of `length` bytes inside one
     range, and the ranges as (row, start, strings)."""
     pieces, places, size = [], [], 0
-    for row, (text, ranges) in enumerate(zip(block["text"], _ranges(block["_open"]), strict=True)):
+    for row, (text, ranges) in enumerate(zip(block["text"], _ranges(block["open"]), strict=True)):
         raw = np.frombuffer(text.as_buffer(), np.uint8) if len(ranges) else None
         for low, high in ranges.tolist():
             pieces.append(raw[low:high])
@@ -110,15 +112,31 @@ def _part(pieces: list[np.ndarray], places: list, length: int) -> tuple[np.ndarr
     return np.concatenate(pieces), starts, places
 
 
-def _distinct_strings(block: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the distinct strings in the open ranges and how often each comes, from suffix arrays of the parts."""
-    keys, copies = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for data, starts, _ in _open_parts(block, length):
-        _, first, count = np.unique(repeat_groups(data, starts, length), return_index=True, return_counts=True)
-        keys.append(hash_spans(byte_sums(data), starts[first], starts[first] + length))
-        copies.append(count)
-    distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(inverse, np.concatenate(copies), len(distinct))
+def _judged_parts(block: pa.Table, length: int) -> tuple[list[list[tuple[int, int]]], list[list[tuple[int, int]]]]:
+    """What suffix arrays tell about the open ranges of each text: the bytes that repeat within a part, and the
+    ranges whose strings must be looked up elsewhere, one of each group of equal strings."""
+    covered: list[list] = [[] for _ in range(block.num_rows)]
+    asked: list[list] = [[] for _ in range(block.num_rows)]
+    for data, starts, places in _open_parts(block, length):
+        again, first = repeated_starts(data, starts, length)
+        for out, chosen in ((covered, again), (asked, first)):
+            for row, low, high in _start_runs(chosen, places):
+                out[row].append((low, high - 1 + length))
+    return covered, asked
+
+
+def _start_runs(chosen: np.ndarray, places: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Runs of chosen strings as (row, first start, last start + 1), cut where the ranges (row, start, strings) end."""
+    ends = np.cumsum([count for *_, count in places])
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], chosen.astype(np.int8), [0]]))).reshape(-1, 2)
+    for start, end in edges.tolist():
+        at = int(np.searchsorted(ends, start, "right"))
+        while start < end:
+            row, low, count = places[at]
+            first = int(ends[at]) - count
+            stop = min(end, first + count)
+            yield row, low + start - first, low + stop - first
+            start, at = stop, at + 1
 
 
 def _string_keys(block: pa.Table, length: int) -> np.ndarray:
@@ -128,19 +146,20 @@ def _string_keys(block: pa.Table, length: int) -> np.ndarray:
 
 
 def find_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
-    """Add `spans` to every document: the byte ranges of its text that repeated passages cover.
+    """Rows (row, text, spans): the byte ranges of each text that repeated passages cover.
 
     A byte is covered when a string of `length` bytes around it also starts anywhere else,
     in the same text too, overlapping or not. spans holds [start, end) pairs in order, as
-    structs. NULL counts as an empty text and comes back as one; texts shorter than
-    `length` have no spans. Every row comes back once.
+    structs; row holds all other columns, whatever their names. NULL counts as an empty
+    text and comes back as one; texts shorter than `length` have no spans. Every row comes
+    back once, and repeated rows repeat each other's passages.
     """
 
     def anchors(block: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
         found = [_anchors(texts, length)[:2] for texts in _slices(block)]
         return [_counted([x[0] for x in found]), _counted([x[1] for x in found])]
 
-    def open_ranges(block: pa.Table, found: list) -> pa.Table:
+    def judge(block: pa.Table, found: list) -> pa.Table:
         (grams, gram_totals, *_), (arounds, around_totals, *_) = found
         open_, settled = [], []
         for texts in _slices(block):
@@ -149,39 +168,44 @@ def find_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
             alike = total == around_totals[np.searchsorted(arounds, around)]
             for out, chosen in ((open_, (total > 1) & ~alike), (settled, (total > 1) & alike)):
                 out += _pack(texts, low[chosen], high[chosen])
-        return block.append_column("_open", pa.array(open_, pa.binary())).append_column("_settled", pa.array(settled, pa.binary()))
+        covered, asked = _judged_parts(block.append_column("open", pa.array(open_, pa.binary())), length)
+        for own, packed in zip(covered, settled, strict=True):
+            own += map(tuple, np.frombuffer(packed, np.int32).reshape(-1, 2).tolist())
+        return with_places(block, covered).append_column("open", pa.array([np.array(x, np.int32).tobytes() for x in asked], pa.binary()))
+
+    def with_places(block: pa.Table, covered: list[list]) -> pa.Table:
+        rows = [[{"start": a, "end": b} for a, b in _joined(ranges)] for ranges in covered]
+        return block.append_column("spans", pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))))
 
     def strings(block: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-        return [_distinct_strings(block, length)]
+        return [np.unique(_string_keys(block, length), return_counts=True)]
 
     def same_strings(block: pa.Table) -> list[np.ndarray]:
         return [np.unique(_string_keys(block, length))]
 
-    def spans(block: pa.Table, found: list) -> pa.Table:
+    def look_up(block: pa.Table, found: list) -> pa.Table:
         [(distinct, totals, *_)] = found
-        again = (totals > 1)[np.searchsorted(distinct, _string_keys(block, length))]
-        places = [place for *_, part in _open_parts(block, length) for place in part]
-        covered = [[(a, b) for a, b in ranges.tolist()] for ranges in _ranges(block["_settled"])]
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], again.astype(np.int8), [0]]))).reshape(-1, 2)
-        ends = np.cumsum([count for *_, count in places])
-        for start, end in edges.tolist():  # runs of repeated strings, cut where ranges end
-            at = int(np.searchsorted(ends, start, "right"))
-            while start < end:
-                row, low, count = places[at]
-                first = int(ends[at]) - count
-                stop = min(end, first + count)
-                covered[row].append((low + start - first, low + stop - first - 1 + length))
-                start, at = stop, at + 1
-        rows = [[{"start": a, "end": b} for a, b in _joined(ranges)] for ranges in covered]
-        kinds = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return block.drop_columns(["_block", "_open", "_settled"]).append_column("spans", pa.array(rows, kinds))
-
-    given = deal_blocks(documents.drop("spans").withColumn("text", F.coalesce("text", F.lit(""))))
-    ranges = [StructField(name, BinaryType()) for name in ("_open", "_settled")]
-    marked = with_corpus_counts(given, anchors, open_ranges, StructType([*given.schema, *ranges]))
+        covered = [[(x["start"], x["end"]) for x in places] for places in block["spans"].to_pylist()]
+        for data, starts, places in _open_parts(block, length):
+            again = (totals > 1)[np.searchsorted(distinct, hash_spans(byte_sums(data), starts, starts + length))]
+            for row, low, high in _start_runs(again, places):
+                covered[row].append((low, high - 1 + length))
+        return with_places(block.drop_columns(["_block", "open", "spans"]), covered)
+
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).cast("int")
+    others = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
+    given = documents.select(block.alias("_block"), F.struct(*others).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     place = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
-    schema = StructType([*given.drop("_block").schema, StructField("spans", ArrayType(place))])
-    return with_corpus_counts(marked, strings, spans, schema, same_strings)
+    spans = StructField("spans", ArrayType(place))
+    judged = with_corpus_counts(given, anchors, judge, StructType([*given.schema, spans, StructField("open", BinaryType())]))
+    # written once, since both the questions to other blocks and the answers need it
+    path = f"{run_folder(documents.sparkSession, 'repeats')}/judged"
+    judged.write.parquet(path)
+    judged = documents.sparkSession.read.schema(judged.schema).parquet(path)
+    schema = StructType([*given.drop("_block").schema, spans])
+    rest = with_corpus_counts(judged.where("octet_length(open) > 0"), strings, look_up, schema, same_strings)
+    return judged.where("octet_length(open) = 0").select("row", "text", "spans").union(rest)
 
 
 def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -195,29 +219,31 @@ def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def cut_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
+def cut_repeats(documents: DataFrame, length: int = 200, as_text: bool = False) -> DataFrame:
     """Add n_bytes, n_removed, n_spans and `kept`, the bytes outside all repeated passages.
 
-    A cut can fall inside a character, so `kept` is binary. Existing columns of these names are replaced.
+    A cut can fall inside a character, so `kept` is binary; `as_text` makes it a string without
+    what is left of such characters. Existing columns of these names are replaced, all others stay.
     """
-    added = {"n_bytes": LongType(), "n_removed": LongType(), "n_spans": LongType(), "kept": BinaryType()}
-    found = find_repeats(documents.drop(*added), length)
+    added = {"n_bytes": LongType(), "n_removed": LongType(), "n_spans": LongType(), "kept": StringType() if as_text else BinaryType()}
+    given = documents.drop(*added)
+    found = find_repeats(given, length)
     schema = StructType([*found.drop("spans").schema, *(StructField(name, kind) for name, kind in added.items())])
-    text_at, spans_at = found.columns.index("text"), found.columns.index("spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, removed, number, kept = [], [], [], []
-            for text, spans in zip(batch.column(text_at), batch.column(spans_at).to_pylist(), strict=True):
+            for text, spans in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
                 raw = text.as_buffer().to_pybytes()
                 starts = [0, *(span["end"] for span in spans)]
                 ends = [*(span["start"] for span in spans), len(raw)]
-                kept.append(b"".join([raw[a:b] for a, b in zip(starts, ends, strict=True)]))
+                left = b"".join([raw[a:b] for a, b in zip(starts, ends, strict=True)])
+                kept.append(left.decode("utf-8", "ignore") if as_text else left)
                 size.append(len(raw))
-                removed.append(len(raw) - len(kept[-1]))
+                removed.append(len(raw) - len(left))
                 number.append(len(spans))
-            columns = [column for i, column in enumerate(batch.columns) if i != spans_at]
-            columns += [pa.array(x, pa.int64()) for x in (size, removed, number)] + [pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
+            columns = [pa.array(x, pa.int64()) for x in (size, removed, number)] + [pa.array(kept, pa.string() if as_text else pa.binary())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], schema.names)
 
-    return found.mapInArrow(cut, schema)
+    own = [F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in given.columns]
+    return found.mapInArrow(cut, schema).select(*own, *added)

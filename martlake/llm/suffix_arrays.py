@@ -22,7 +22,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """
     size = len(data)
     words = _eight_bytes(data)
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     opens = np.append(True, words[order[1:]] != words[order[:-1]]) if size else np.zeros(0, bool)
     rank = np.zeros(size + 1, np.int64)  # the number of the first place of a suffix's group; 0 after the end
     place = np.arange(1, size + 1)
@@ -35,7 +35,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
             return order
         suffixes = order[unsorted]
         key = rank[suffixes] * (size + 1) + rank[np.minimum(suffixes + sorted_to, size)]
-        by_key = np.argsort(key, kind="stable")
+        by_key = np.argsort(key)
         order[unsorted] = suffixes[by_key]
         key = key[by_key]
         opens[unsorted[1:]] = key[1:] != key[:-1]  # groups are whole, so a change of key opens one
@@ -87,10 +87,17 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int, stretches: i
     return shared
 
 
-def repeat_groups(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A number for the `length`-byte string at each of `starts`, equal for equal strings."""
+def repeated_starts(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the `length`-byte string at each of `starts`: whether an equal one starts at another of them, and
+    whether it is the first of its group in suffix order."""
     order = suffix_array(data)
-    new = common_prefixes(data, order, length) < length
-    group = np.empty(len(data), np.int64)
-    group[order] = np.cumsum(new)
-    return group[starts]
+    wanted = np.zeros(len(data), bool)
+    wanted[starts] = True
+    group = np.cumsum(common_prefixes(data, order, length) < length)  # neighbours that share less are apart
+    chosen = wanted[order]
+    order, group = order[chosen], group[chosen]
+    first = np.append(True, group[1:] != group[:-1])[: len(group)]
+    again = ~first | ~np.append(first[1:], True)[: len(group)]
+    out = np.zeros((2, len(data)), bool)
+    out[0, order], out[1, order] = again, first
+    return out[0, starts], out[1, starts]

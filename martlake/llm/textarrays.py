@@ -108,6 +108,16 @@ def hash_spans(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_draws(sums: np.ndarray, size: int) -> np.ndarray:
+    """A 32-bit draw for every span of `size` values, equal for equal contents; cheaper than a full hash."""
+    inverse = _powers(1 << max(20, (len(sums) - 1).bit_length()))[1]
+    values = sums[size:] - sums[:-size]
+    values *= inverse[: len(values)]
+    values ^= values >> np.uint64(29)
+    values *= np.uint64(0x9FB21C651E98DF25)
+    return (values >> np.uint64(32)).astype(np.uint32)
+
+
 def byte_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """`span_sums` of bytes; with `lower`, A-Z count as a-z."""
     return span_sums(_byte_values(lower)[data])
