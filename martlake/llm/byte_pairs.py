@@ -28,6 +28,8 @@ from martlake.llm.workers import ship_package
 #: Pieces with more bytes than this are contracted at all places of the lowest pair at
 #: once, which gives the same tokens in far fewer steps.
 LONG_PIECE = 256
+#: Bytes of pieces in one query, which bounds its memory, and distinct pieces whose tokens are remembered.
+QUERY_BYTES, KNOWN_PIECES = 512 << 10, 400_000
 
 _ENCODE_SQL = """
 with recursive tokens(piece, pos, id) using key (piece, pos) as (
@@ -95,7 +97,7 @@ class BytePairCoder:
         ]
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = duckdb.connect()
-        self.db.execute("set threads = 1")
+        self.db.execute("set threads = 1; set memory_limit = '400MB'")
         pair, rank = (np.array(x) for x in zip(*merges, strict=True)) if merges else (np.zeros(0), np.zeros(0))
         tables = {
             "merges": {"pair": pa.array(pair, pa.int64()), "rank": pa.array(rank, pa.int32())},
@@ -110,12 +112,24 @@ class BytePairCoder:
             self.db.execute(f"create table {name} as select * from given")
         self.openers = np.zeros(max(ranks.values()) + 1, bool)
         self.openers[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
+        self.known: dict[str, np.ndarray] = {}
         self.chunks = RaggedCache(self._encode_chunks, np.int32)
         self.runs = RaggedCache(self._decode_runs, np.uint8)
 
-    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces in order, none of which a merge may leave, and the number of ids of each."""
+    def encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
+        """The ids of each piece, none of which a merge may leave."""
         raw = [piece.encode("utf-8", "surrogatepass") for piece in pieces]
+        found, start, size = [], 0, 0
+        for i, content in enumerate(raw):
+            if size and size + len(content) > QUERY_BYTES:
+                found += self._contract(raw[start:i])
+                start, size = i, 0
+            size += len(content)
+        return found + self._contract(raw[start:])
+
+    def _contract(self, raw: list[bytes]) -> list[np.ndarray]:
+        if not raw:
+            return []
         sizes = np.array([len(x) for x in raw], np.int64)
         piece = np.repeat(np.arange(len(raw), dtype=np.int32), sizes)
         symbols = {
@@ -124,21 +138,26 @@ class BytePairCoder:
             "id": self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)],
         }
         long = sizes[piece] > LONG_PIECE
-        found = []
+        found = [np.zeros(0, np.int32)] * len(raw)
         for sql, rows in ((_ENCODE_SQL, ~long), (_ENCODE_LONG_SQL, long)):
             if rows.any():
                 self.db.register("symbols", pa.table({name: column[rows] for name, column in symbols.items()}))
-                found.append(self.db.sql(sql).to_arrow_table())
-        tokens = pa.concat_tables(found) if found else pa.table({"piece": piece, "id": piece})
-        owner, ids = tokens["piece"].to_numpy(), tokens["id"].to_numpy().astype(np.int32)
-        if len(found) > 1:
-            order = np.argsort(owner, kind="stable")
-            owner, ids = owner[order], ids[order]
-        return ids, np.bincount(owner, minlength=len(raw))
+                tokens = self.db.sql(sql).to_arrow_table()
+                owner, ids = tokens["piece"].to_numpy(), tokens["id"].to_numpy().astype(np.int32)
+                first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+                for number, part in zip(owner[first].tolist(), np.split(ids, first[1:]), strict=True):
+                    found[number] = part.copy()  # a view would keep all others alive
+        return found
 
     def _encode_chunks(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces, order, bounds = distinct_pretokens(parts)
-        ids, sizes = self.encode_pieces(pieces)
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        new = [piece for piece in pieces if piece not in self.known]
+        self.known.update(zip(new, self.encode_pieces(new), strict=True))
+        rows = [self.known[piece] for piece in pieces]
+        sizes = np.array([len(row) for row in rows], np.int64)
+        ids = np.concatenate([np.zeros(0, np.int32), *rows])
         starts, lengths = (np.cumsum(sizes) - sizes)[order], sizes[order]
         ends = np.cumsum(lengths)
         flat = ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
@@ -188,26 +207,35 @@ def _coder(rank_file: bytes) -> BytePairCoder:
     return BytePairCoder(rank_file)
 
 
-def encode(documents: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(
+    documents: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None, keep_text: bool = True
+) -> DataFrame:
     """Add the token ids of `text` as an array column `ids`, replacing a column of that name.
 
     Every match of the split pattern is encoded separately and special tokens are
     ordinary text. NULL and empty texts have no tokens; every row comes back once.
+    `decoded` names a binary column for what the ids decode to, made in the same
+    step; without `keep_text` the text itself is not returned.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
-    kept = documents.drop(ids)
-    schema = StructType([*kept.schema, StructField(ids, ArrayType(IntegerType(), False), False)])
-    place = kept.columns.index(text)
+    given = documents.drop(ids, *([decoded] if decoded else []))
+    place = given.columns.index(text)
+    kept = [i for i, name in enumerate(given.columns) if keep_text or name != text]
+    added = [StructField(ids, ArrayType(IntegerType(), False), False)] + ([StructField(decoded, BinaryType(), False)] if decoded else [])
+    schema = StructType([*(given.schema[i] for i in kept), *added])
 
     def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(ranks.value)
         for batch in batches:
             for texts in text_slices(batch.column(place), STEP_BYTES):
                 rows = batch.slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays([*rows.columns, coder.encode(texts)], names=schema.names)
+                found = [coder.encode(texts)]
+                if decoded:
+                    found.append(coder.decode(found[0]))
+                yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in kept), *found], names=schema.names)
 
     ship_package(documents.sparkSession)
-    return kept.mapInArrow(add_ids, schema)
+    return given.mapInArrow(add_ids, schema)
 
 
 def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids", content: str = "decoded") -> DataFrame:
@@ -233,7 +261,7 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids", content:
 
 def token_digests(documents: DataFrame, rank_path: str) -> DataFrame:
     """Per document the number of tokens, the SHA-256 of the comma-joined ids and that of the decoded bytes."""
-    coded = decode(encode(documents.select("doc_id", "text"), rank_path).drop("text"), rank_path)
+    coded = encode(documents.select("doc_id", "text"), rank_path, decoded="decoded", keep_text=False)
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
