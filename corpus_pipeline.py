@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm.byte_pairs import decode, encode
+from martlake.llm.byte_pairs import encode
 from martlake.llm.contamination import find_contamination
 from martlake.llm.near_duplicates import near_duplicate_groups
 from martlake.llm.quality_rules import judge_quality, where_computed
@@ -41,11 +41,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Where a cut splits a character, its remaining bytes go as well.
     """
-    cut = cut_repeats(docs.withColumn("_had_text", F.coalesce(F.length("text") > 0, F.lit(False))))
-    valid = F.make_valid_utf8(F.col("kept").cast("string"))  # stands in U+FFFD for what is left of a character
-    text = F.when(F.col("n_removed") > 0, F.replace(valid, F.lit("\ufffd"), F.lit("")))
-    cut = cut.withColumn("text", F.coalesce(text, "text")).where("not _had_text or length(text) > 0")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = cut_repeats(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text"), as_text=True)
+    cut = found.where("doc.text is null or doc.text = '' or kept <> ''")
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("doc.text"))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's token ids, their number, and whether they decode to its text."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = decode(encode(docs, ranks), ranks)
+    coded = encode(docs, ranks, decoded="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": same}).drop("decoded")
 
