@@ -29,6 +29,8 @@ from martlake.session import checkpoint_dir
 COORDINATES, SKETCH_BITS = 32, 1024
 #: Standard deviations below the expected agreement at the threshold that still count.
 _SLACK = 3.6
+#: Nodes of one posting list in a part; the last comparison takes two parts at a time.
+TILE_SETS = 128
 _BITS = [f"bits_{i}" for i in range(SKETCH_BITS // 64)]
 #: The part of the sketch that every posting carries.
 _FIRST_BITS = _BITS[:4]
@@ -133,6 +135,25 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(f"100 * shared >= {percent} * (size(left) + size(right) - shared)").select("a", "b")
 
 
+def _confirmed_tiles(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """As `_confirmed`, for pairs (a, b, tile): every tile of pairs receives each of its sets once, however many pairs it is in."""
+    pairs = pairs.checkpoint()
+    members = pairs.select(F.col("tile").alias("into"), F.explode(F.array("a", "b")).alias("set_id")).distinct()
+
+    def compare(wanted: pa.Table, held: pa.Table) -> pa.Table:
+        known = dict(zip(held["set_id"].to_pylist(), (row.values.to_numpy() for row in held["shingles"]), strict=True))
+        near = []
+        for a, b in zip(wanted["a"].to_pylist(), wanted["b"].to_pylist(), strict=True):
+            size = len(known[a]) + len(known[b])
+            both = np.sort(np.concatenate([known[a], known[b]]))
+            shared = int((both[1:] == both[:-1]).sum())
+            near.append(100 * shared >= percent * (size - shared))
+        return wanted.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    held = members.join(sets, "set_id").select("into", "set_id", "shingles")
+    return pairs.groupBy("tile").cogroup(held.groupBy("into")).applyInArrow(compare, "a long, b long")
+
+
 def _postings(nodes: DataFrame, least: int) -> DataFrame:
     """The rarest coordinate-value pairs of each node, by which any two with `least` agreements must meet."""
     posted = nodes.select("set_id", F.posexplode("signature")).select("set_id", F.xxhash64("pos", "col").alias("token"))
@@ -168,12 +189,14 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     wanted = nodes.select("doc_id", "set_id").join(postings.select("set_id").distinct(), "set_id")
     sets = _full_sets(documents, wanted, width).checkpoint()
 
+    tiles = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = postings.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
     left = postings.withColumn("component", F.col("set_id"))
     for turn in range(rounds + 1):
         open_lists = left.groupBy("token").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
+            F.ceil(F.count("*") / TILE_SETS).alias("parts"),
             F.min(F.struct(F.xxhash64("set_id", "token", F.lit(turn)).alias("draw"), "set_id", "component", *_FIRST_BITS)).alias("met"),
         )
         open_lists = open_lists.where("low < high")
@@ -184,19 +207,24 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
             )
             distance = _apart("x", "y", _FIRST_BITS)
             pairs = near.groupBy(F.col("x.set_id").alias("a")).agg(F.min_by("y.set_id", distance).alias("b"))
+            found = _confirmed(pairs, sets, percent)
         else:
             # every pair of groups that may still be linked, each pair of nodes at the first posting they share
             own = postings.groupBy("set_id").agg(F.collect_list("token").alias("tokens"))
             full = nodes.select("set_id", *_BITS).join(own, "set_id")
-            rest = left.select("set_id", "token", "component").join(open_lists.select("token"), "token").join(full, "set_id")
+            rest = left.select("set_id", "token", "component").join(open_lists.select("token", "parts"), "token").join(full, "set_id")
             near = rest.alias("x").join(
                 rest.alias("y"),
                 F.expr("x.token = y.token and x.component < y.component")
                 & _near("x", "y", _BITS, share)
                 & F.expr("x.token = array_min(array_intersect(x.tokens, y.tokens))"),
             )
-            pairs = near.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-        links = links.union(_confirmed(pairs, sets, percent)).checkpoint()
+            a, b, parts = F.col("x.set_id"), F.col("y.set_id"), F.col("x.parts")
+            # a long list makes a tile of each two parts of it; short lists share tiles
+            of = F.when(parts > 1, F.col("x.token")).otherwise(F.pmod("x.token", F.lit(tiles)))
+            tile = F.xxhash64(of, parts > 1, F.pmod(a, parts), F.pmod(b, parts))
+            found = _confirmed_tiles(near.select(a.alias("a"), b.alias("b"), tile.alias("tile")), sets, percent)
+        links = links.union(found).checkpoint()
         groups = connected_components(links)
         left = postings.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
         left = left.withColumn("component", F.coalesce("component", "set_id"))

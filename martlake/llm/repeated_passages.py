@@ -23,7 +23,6 @@ from martlake.llm.suffix_arrays import repeated_starts
 from martlake.llm.textarrays import Texts, byte_sums, hash_spans, mix, span_draws, text_slices
 from martlake.session import run_folder
 
-_GRAM = 40
 #: Bytes of text in one suffix array, or those of one longer text.
 PART_BYTES = 1 << 20
 #: Bytes of text that a task holds at a time, or those of one longer text.
@@ -46,9 +45,10 @@ def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     if len(texts.data) < length:
         return none
     sums = byte_sums(texts.data)
-    at = np.arange(len(texts.data) - _GRAM + 1)
-    width = length - _GRAM + 1
-    order = span_draws(sums, _GRAM)
+    gram = length * 3 // 5  # long ones seldom repeat by chance, short ones are fewer
+    at = np.arange(len(texts.data) - gram + 1)
+    width = length - gram + 1
+    order = span_draws(sums, gram)
     least = _sliding(order, width, np.minimum)
     # only strings inside one text choose anchors, so the choice doesn't depend on the texts beside it
     ends = np.repeat(texts.offsets[1:], np.diff(texts.offsets))[: len(least)]
@@ -56,12 +56,12 @@ def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     edge = np.zeros(width - 1, np.uint32)
     chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == order)
     text = np.searchsorted(texts.offsets, chosen, "right") - 1
-    low = np.maximum(chosen + _GRAM - length, texts.offsets[text])
+    low = np.maximum(chosen + gram - length, texts.offsets[text])
     high = np.minimum(chosen + length, texts.offsets[text + 1])
-    inside = (order[chosen] > 0) & (chosen + _GRAM <= high) & (high - low >= length)
+    inside = (order[chosen] > 0) & (chosen + gram <= high) & (high - low >= length)
     chosen, low, high = chosen[inside], low[inside], high[inside]
     around = mix(hash_spans(sums, low, high) + (chosen - low).astype(np.uint64))
-    return hash_spans(sums, chosen, chosen + _GRAM), around, low, high
+    return hash_spans(sums, chosen, chosen + gram), around, low, high
 
 
 def _slices(block: pa.Table) -> list[Texts]:
@@ -201,7 +201,7 @@ def find_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     judged = with_corpus_counts(given, anchors, judge, StructType([*given.schema, spans, StructField("open", BinaryType())]))
     # written once, since both the questions to other blocks and the answers need it
     path = f"{run_folder(documents.sparkSession, 'repeats')}/judged"
-    judged.write.parquet(path)
+    judged.write.option("compression", "zstd").parquet(path)
     judged = documents.sparkSession.read.schema(judged.schema).parquet(path)
     schema = StructType([*given.drop("_block").schema, spans])
     rest = with_corpus_counts(judged.where("octet_length(open) > 0"), strings, look_up, schema, same_strings)

@@ -129,3 +129,28 @@ def test_classifiers_without_labels_or_rows(spark):
     for score in (score_toxicity, score_quality):
         assert score(documents, labels).where("score between 0 and 1").count() == 3
         assert score(documents.limit(0), labels).count() == 0
+
+
+def test_many_copies_just_too_far_apart(spark, monkeypatch):
+    """Copies of one text that differ in so many words that few are linked, compared in parts of a few texts."""
+    monkeypatch.setattr("martlake.llm.near_duplicates.TILE_SETS", 8)
+    draw = random.Random(11)
+    base = [f"w{i}" for i in range(200)]
+    made = []
+    for _ in range(80):
+        copy = list(base)
+        for at in draw.sample(range(0, 200, 8), draw.choice([3, 5, 6, 7])):
+            copy[at] = f"x{draw.random()}"
+        made.append(copy)
+    sets = [{tuple(words[k : k + 4]) for k in range(197)} for words in made]
+    lowest = list(range(80))
+    for _ in range(80):
+        for a in range(80):
+            for b in range(80):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+        if all(lowest[x] == lowest[lowest[x]] for x in range(80)):
+            break
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(made)], "doc_id long, text string")
+    found = {row["doc_id"]: row["component_id"] for row in near_duplicate_groups(documents, width=4).collect()}
+    assert [found[i] for i in range(80)] == lowest and 1 < len(set(lowest)) < 80
