@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, LongType, MapType, StringType, StructField, StructType
 
 from martlake.llm.corpus_counts import with_corpus_counts
 from martlake.llm.suffix_arrays import repeated_starts
@@ -195,7 +195,9 @@ def find_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).cast("int")
     others = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
-    given = documents.select(block.alias("_block"), F.struct(*others).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    row = F.struct(*others)
+    row = row.cast(_nullable(documents.select(row.alias("row")).schema["row"].dataType))  # as Arrow hands it back
+    given = documents.select(block.alias("_block"), row.alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     place = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
     spans = StructField("spans", ArrayType(place))
     judged = with_corpus_counts(given, anchors, judge, StructType([*given.schema, spans, StructField("open", BinaryType())]))
@@ -208,6 +210,17 @@ def find_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     return judged.where("octet_length(open) = 0").select("row", "text", "spans").union(rest)
 
 
+def _nullable(kind: DataType) -> DataType:
+    """The type with NULLs allowed at every depth."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _nullable(field.dataType)) for field in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_nullable(kind.elementType))
+    if isinstance(kind, MapType):
+        return MapType(_nullable(kind.keyType), _nullable(kind.valueType))
+    return kind
+
+
 def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Ranges that touch or overlap as one."""
     out: list[tuple[int, int]] = []
