@@ -41,11 +41,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Where a cut splits a character, its remaining bytes go as well.
     """
-    found = cut_repeats(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text"), as_text=True)
-    cut = found.where("doc.text is null or doc.text = '' or kept <> ''")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("doc.text"))
+    others = [c for c in docs.columns if c != "text"]  # apart, since the cut adds columns of its own
+    size = F.coalesce(F.length("text"), F.lit(-1)).alias("size")
+    found = cut_repeats(docs.select(F.struct(*others).alias("doc"), "doc_id", size, "text"), as_text=True)
+    text = F.when(F.col("size") >= 0, F.col("kept"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return cut.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    left = found.where("size <= 0 or kept <> ''")
+    return left.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
