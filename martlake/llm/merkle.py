@@ -37,7 +37,7 @@ with recursive climb(place, step, next, slot, hash, siblings) as (
          concat(left(n.children, 32 * c.slot), substr(n.children, 32 * c.slot + 33))
   from climb c join {nodes} n on n.id = c.next and n.stretch = c.place div {stretch}
 )
-select place, step, hash, siblings from climb
+select place, step, siblings, if(next is null, hash, null) as root from climb
 """
 
 
@@ -183,7 +183,7 @@ def _climb(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
         taken = F.sort_array(F.collect_list(F.struct("step", "siblings")))
         siblings = F.aggregate(taken, F.lit(b""), lambda done, x: F.concat(done, x["siblings"]))
         folded = steps.groupBy("place").agg(
-            F.sha2(F.lower(F.hex(siblings)), 256).alias("proof_sha256"), F.lower(F.hex(F.max_by("hash", "step"))).alias("folded_root")
+            F.sha2(F.lower(F.hex(siblings)), 256).alias("proof_sha256"), F.lower(F.hex(F.max("root"))).alias("folded_root")
         )
         return folded.checkpoint()
     finally:
