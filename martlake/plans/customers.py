@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import activity, measures, views
+from martlake.operators.identity import group_by_shared_values
 from martlake.plans.model import EVENT_ORDER_SQL, Model, with_model
 from martlake.session import run_folder
 from martlake.sources import writers
@@ -294,3 +295,17 @@ FROM before_seg b FULL OUTER JOIN after_seg a ON a.CustomerKey = b.CustomerKey G
 
 
 RFM_SEGMENT_MIGRATION_SQL = _migration_sql()
+
+
+# --- one person, several registrations -----------------------------------------------
+
+
+def match_people(registrations: DataFrame) -> DataFrame:
+    """Which registrations belong to the same person, so that reports count people once.
+
+    Registrations are linked by a valid e-mail or phone that they share, directly or through
+    others. Names play no part: they are neither unique nor spelt alike everywhere.
+    """
+    contacts = {"email": F.when(F.col("email_valid"), F.col("Email")), "phone": F.when(F.col("phone_valid"), F.col("Phone"))}
+    people = group_by_shared_values(registrations, "RegistrationID", contacts)
+    return people.select("RegistrationID", F.col("group").alias("PersonID"), F.col("members").alias("Registrations"))
