@@ -64,10 +64,22 @@ def _automaton(items: tuple[tuple[str | None, str | None], ...], width: int) ->
     return automaton
 
 
-def _scan(text: str | None, groups: list, width: int) -> tuple[int, int, list[str], list[dict]]:
-    """Words, words inside matches, matching items and the matched places of one text."""
-    normal = normalise(text)
-    matches = [match for group in groups if (a := _automaton(group.value, width)) for match in a.iter(normal)]
+def scan_texts(texts: list[str | None], groups: list[tuple], width: int) -> list[tuple[int, int, list[str], list[dict]]]:
+    """For each text its words, words inside matches, matching items and matched places.
+
+    All texts pass one automaton before the next, so each is built once for a whole batch.
+    """
+    normals = [normalise(text) for text in texts]
+    matches: list[list] = [[] for _ in texts]
+    for group in groups:
+        if automaton := _automaton(group, width):
+            for normal, found in zip(normals, matches, strict=True):
+                found.extend(automaton.iter(normal))
+    return [_matched(*one) for one in zip(texts, normals, matches, strict=True)]
+
+
+def _matched(text: str | None, normal: str, matches: list) -> tuple[int, int, list[str], list[dict]]:
+    """What the matches in one normalised text cover, with places in the original."""
     n_words = max(normal.count(" ") - 1, 0)
     if not matches:
         return n_words, 0, [], []
@@ -93,7 +105,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
     texts have no words; an item without an id marks words but is not listed.
 
     The benchmark's text is sent to every executor in groups of bounded size, with one
-    automaton for each. A common benchmark fits one group, and its automaton is kept.
+    automaton for each. A common benchmark fits one group, and its automaton is kept;
+    with more groups, each batch of documents passes one after the other. Repeated rows
+    come back as often as they are given; a column named like `into` is replaced.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     total = benchmark.agg(F.sum(size)).first()[0] or 0
@@ -119,7 +133,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, width: int =
             ]
         )
         for batch in batches:
-            rows = [_scan(text.as_py(), groups, width) for text in batch.column(place)]
+            rows = scan_texts(batch.column(place).to_pylist(), [group.value for group in groups], width)
             found = pa.array([dict(zip(_FOUND.names, row, strict=True)) for row in rows], kind)
             yield pa.RecordBatch.from_arrays([*batch.columns, found], names=schema.names)
 

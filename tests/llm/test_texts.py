@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 import tokenizers
 
+from martlake.llm import contamination
 from martlake.llm.byte_pairs import decode, encode, token_digests
 from martlake.llm.contamination import find_contamination
 from martlake.llm.pretokens import PATTERN
@@ -114,3 +115,38 @@ def test_suffix_arrays_and_common_prefixes(size, letters):
     assert [raw[i:] for i in order] == sorted(raw[i:] for i in range(len(raw)))
     shared = [0] + [min(200, len(os.path.commonprefix([raw[a:], raw[b:]]))) for a, b in zip(order, order[1:])]
     assert common_prefixes(data, order, 200, stretches=7).tolist() == shared
+
+
+def test_contamination_equals_a_search_for_every_window(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "AUTOMATON_BYTES", 300)  # several automatons
+    draw = random.Random(5)
+    sentence = lambda n: "".join(draw.choice(["a", "B", "é", "7", "ab"]) + draw.choice([" ", ", ", "\n"]) for _ in range(n))
+    items = [(f"q{i}", sentence(draw.choice([0, 1, 2, 5, 9]))) for i in range(60)] + [("q3", "a b"), (None, "7 7 7 7"), ("none", None)]
+    texts = [*(sentence(draw.choice([0, 3, 30, 90])) for _ in range(80)), None, "", sentence(40_000)]
+    words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    windows: dict[tuple, set] = {}
+    for item_id, text in items:
+        w = words(text)
+        for i in range(max(len(w) - 3, min(len(w), 1))):
+            windows.setdefault(tuple(w[i : i + 4]), set()).add(item_id)
+    expected = []
+    for text in texts:
+        w, hit, ids = words(text), set(), set()
+        for size in range(1, 5):
+            for i in range(len(w) - size + 1):
+                if (found := windows.get(tuple(w[i : i + size]))) is not None:
+                    hit.update(range(i, i + size))
+                    ids |= found
+        expected.append((len(w), len(hit), sorted(ids - {None})))
+    documents = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, n_words string")
+    found = find_contamination(documents, spark.createDataFrame(items, "item_id string, text string"), width=4).collect()
+    assert {r["doc_id"]: tuple(r["found"])[:3] for r in found} == dict(enumerate(expected)) and found[0]["n_words"] == "kept"
+    assert find_contamination(documents.limit(0), documents.select(documents.doc_id.alias("item_id"), "text")).count() == 0
+
+
+def test_a_large_benchmark_builds_each_automaton_once_for_a_batch():
+    groups = [((f"q{group}", f"w{group} x y"),) for group in range(5)]
+    contamination._automaton.cache_clear()
+    found = contamination.scan_texts([f"a w{i % 7} x y b" for i in range(200)], groups, 3)
+    assert contamination._automaton.cache_info().misses == 5
+    assert [one[2] for one in found] == [[f"q{i % 7}"] if i % 7 < 5 else [] for i in range(200)]
