@@ -64,12 +64,13 @@ def write_fact_partitioned(
 
     With ``hash_col`` the rows of each month are also clustered by that key
     (hash-distributed into files), so joins and aggregations on it read
-    co-located rows.
+    co-located rows. A key with very many rows in a month doesn't fall to one
+    task: Spark measures the partitions and splits those above
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` into several files.
     """
     staged = df.withColumn("MonthKey", dates.month_key(date_key))
     if hash_col:
-        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        staged = staged.repartition(n, "MonthKey", hash_col).sortWithinPartitions(hash_col)
+        staged = staged.hint("rebalance", *([buckets] if buckets else []), F.col("MonthKey"), F.col(hash_col)).sortWithinPartitions(hash_col)
     return write_table(staged, path, mode=mode, partition_by=["MonthKey"])
 
 

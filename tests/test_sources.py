@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from martlake import schemas
 from martlake.operators.scd import changed_members, new_members
 from martlake.plans import history, ingest
-from martlake.sources import copy, generate, readers
+from martlake.sources import copy, generate, readers, writers
 
 
 def test_copy_csv_converts_types_truncates_and_rejects_numeric_booleans(spark):
@@ -110,3 +110,16 @@ def test_copy_json_to_parquet_converts_to_target(spark):
     target = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("price", T.DoubleType())])
     dst = copy.copy_json_to_parquet(spark, str(src), str(src / "out"), target)
     assert sorted(spark.read.parquet(dst).collect(), key=lambda r: (r.id is None, r.id)) == [(7, 2.5), (None, None)]
+
+
+def test_a_hot_key_of_a_month_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 400_000, 1, 16).selectExpr("20240115 as DateKey", "if(id % 10 < 9, 1, id) as CustomerKey", "uuid() as note")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "2MB")
+    try:
+        path = writers.write_fact_partitioned(rows, str(tmp_path / "fact"), hash_col="CustomerKey")
+    finally:
+        spark.conf.unset(size)
+    files = spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count_if(F.col("CustomerKey") == 1).alias("hot"), F.count("*").alias("n")).collect()
+    assert sum(r["n"] for r in files) == 400_000
+    assert sum(r["hot"] > 0 for r in files) >= 4 and max(r["hot"] for r in files) < 120_000
