@@ -50,5 +50,8 @@ def customers_in_copies(spark: SparkSession, paths: dict[str, str]) -> DataFrame
 
 
 def publish_masked_data(spark: SparkSession, root: str, secret: str = "test-secret") -> DataFrame:
-    """Publish the masked copies and sum up what they tell about each customer."""
+    """Publish the masked copies and sum up what they tell about each customer.
+
+    The default secret is for trying this out only: whoever knows the secret can tell the customers.
+    """
     return customers_in_copies(spark, publish_masked(Model(spark, root), run_folder(spark, "publish_masked_data"), secret))
