@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from martlake.session import checkpoint_dir
 
+#: Edges of one task; a small graph takes few tasks, so that its many short steps leave few small files.
+TASK_EDGES = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (a, b) between integers, each node with the smallest node it can reach.
@@ -31,6 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
+    few = 1 + links.count() // TASK_EDGES
+    links = links.coalesce(few)
     before = None
     while True:
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
@@ -39,14 +44,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 links.select("b", "b").distinct()
             )
         before = state
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(few)
         smallest = lowest(both).select("a", F.least("a", "low").alias("low"))
         larger = both.join(smallest, "a").where("b > a and b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = larger.distinct()
-        smaller = larger.join(lowest(larger), "a")
+        larger = larger.coalesce(few).distinct().coalesce(few)
+        smaller = larger.join(lowest(larger), "a").coalesce(few)
         links = (
             smaller.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(smaller.select("a", F.col("low").alias("b")))
             .distinct()
+            .coalesce(few)
             .checkpoint()
         )

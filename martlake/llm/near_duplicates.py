@@ -8,12 +8,13 @@ are too far apart; the rest is confirmed on the full sets.
 
 Groups are what is wanted, not all pairs within them. First every node meets one node per
 posting list and is linked with the closest. Then only nodes of lists that still
-hold several groups are compared, so a large group of copies never becomes all its pairs.
+hold several groups are compared, within tasks that return no more links than join the
+groups, so a large group of copies never becomes all its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from martlake.session import checkpoint_dir
 COORDINATES, SKETCH_BITS = 32, 1024
 #: Standard deviations below the expected agreement at the threshold that still count.
 _SLACK = 3.6
-#: Nodes of one posting list in a part; the last comparison takes two parts at a time.
-TILE_SETS = 128
+#: Nodes of a posting list, and shingles of similar sets, in one part; the last comparison takes two parts at a time.
+TILE_SETS, TILE_SHINGLES = 2048, 1 << 18
 _BITS = [f"bits_{i}" for i in range(SKETCH_BITS // 64)]
 #: The part of the sketch that every posting carries.
 _FIRST_BITS = _BITS[:4]
@@ -121,10 +122,10 @@ def _apart(a: str, b: str, columns: list[str]) -> Column:
     return F.expr(" + ".join(f"bit_count({a}.{bits} ^ {b}.{bits})" for bits in columns))
 
 
-def _near(a: str, b: str, columns: list[str], share: float) -> Column:
-    """Whether the sketches of two rows allow for sets that share this much of their union."""
-    size, differ = 64 * len(columns), (1 - share) / 2
-    return _apart(a, b, columns) <= int(np.ceil(size * differ + _SLACK * (size * differ * (1 - differ)) ** 0.5))
+def _most_apart(size: int, share: float) -> int:
+    """In how many of `size` sketch bits two sets may differ that share this much of their union."""
+    differ = (1 - share) / 2
+    return int(np.ceil(size * differ + _SLACK * (size * differ * (1 - differ)) ** 0.5))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -135,23 +136,84 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(f"100 * shared >= {percent} * (size(left) + size(right) - shared)").select("a", "b")
 
 
-def _confirmed_tiles(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """As `_confirmed`, for pairs (a, b, tile): every tile of pairs receives each of its sets once, however many pairs it is in."""
-    pairs = pairs.checkpoint()
-    members = pairs.select(F.col("tile").alias("into"), F.explode(F.array("a", "b")).alias("set_id")).distinct()
+def _dealt(rows: DataFrame, most: int) -> DataFrame:
+    """Deal rows (set_id, block, weight, ...) to tiles so that any two rows of a block meet in one.
 
-    def compare(wanted: pa.Table, held: pa.Table) -> pa.Table:
-        known = dict(zip(held["set_id"].to_pylist(), (row.values.to_numpy() for row in held["shingles"]), strict=True))
-        near = []
-        for a, b in zip(wanted["a"].to_pylist(), wanted["b"].to_pylist(), strict=True):
-            size = len(known[a]) + len(known[b])
-            both = np.sort(np.concatenate([known[a], known[b]]))
-            shared = int((both[1:] == both[:-1]).sum())
-            near.append(100 * shared >= percent * (size - shared))
-        return wanted.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+    Blocks of up to `most` in weight share tiles. A larger one is cut into parts, and each two parts make a tile.
+    """
+    rows = rows.checkpoint()
+    tiles = 1 + (rows.agg(F.sum("weight")).first()[0] or 0) // most
+    parts = rows.groupBy("block").agg(F.ceil(F.sum("weight") / most).alias("parts"))
+    dealt = rows.join(parts, "block").withColumn("part", F.pmod("set_id", "parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    tile = F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other"))
+    dealt = dealt.withColumn("tile", F.when(F.col("parts") > 1, tile).otherwise(F.pmod("block", F.lit(tiles))))
+    return dealt.where("parts = 1 or part <> other").drop("weight", "parts", "part", "other")
+
+
+def _bridges(component: np.ndarray, labels: np.ndarray, similar: Callable[[int], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Similar rows (i, j) of different components, as many as it takes to join the labels of all such pairs.
+
+    One end of every such pair is outside the largest component, so only these rows are compared with the others.
+    """
+    for i in np.flatnonzero(component != np.bincount(component).argmax()).tolist():
+        apart = (component != component[i]) & (labels != labels[i])
+        if apart.any():
+            near = np.flatnonzero(apart & similar(i))
+            joined, first = np.unique(labels[near], return_index=True)
+            labels[np.isin(labels, joined)] = labels[i]
+            yield from ((i, j) for j in near[first].tolist())
+
+
+def _joined_in_tiles(tiles: DataFrame, compare: Callable[[pa.Table, np.ndarray], Iterator[tuple[int, int]]]) -> DataFrame:
+    """The pairs (a, b) of set ids that `compare` finds among the rows of each block, given their components."""
+
+    def join(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("block").combine_chunks()
+        blocks, ids = rows["block"].to_numpy(), rows["set_id"].to_numpy()
+        bounds = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist(), len(blocks)]
+        found = []
+        for start, end in zip(bounds, bounds[1:], strict=False):
+            block = rows.slice(start, end - start)
+            component = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+            found += [(start + i, start + j) for i, j in compare(block, component)]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+    return tiles.groupBy("tile").applyInArrow(join, "a long, b long")
+
+
+def _maybe_linked(lists: DataFrame, nodes: DataFrame, share: float) -> DataFrame:
+    """Edges (a, b) that connect all nodes of different components that share a list (token) and have near sketches."""
+    most = _most_apart(SKETCH_BITS, share)
 
-    held = members.join(sets, "set_id").select("into", "set_id", "shingles")
-    return pairs.groupBy("tile").cogroup(held.groupBy("into")).applyInArrow(compare, "a long, b long")
+    def compare(rows: pa.Table, component: np.ndarray) -> Iterator[tuple[int, int]]:
+        bits = np.column_stack([rows[name].to_numpy() for name in _BITS]).view(np.uint64)
+        return _bridges(component, np.arange(len(bits)), lambda i: np.bitwise_count(bits ^ bits[i]).sum(axis=1) <= most)
+
+    rows = lists.select("set_id", "component", F.col("token").alias("block"), F.lit(1).alias("weight"))
+    return _joined_in_tiles(_dealt(rows, TILE_SETS).join(nodes.select("set_id", *_BITS), "set_id"), compare)
+
+
+def _linked_in_regions(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all components with similar sets in one region; `regions` has set_id, component and block."""
+
+    def compare(rows: pa.Table, component: np.ndarray) -> Iterator[tuple[int, int]]:
+        sizes = rows["shingles"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+        shingles = np.unique(rows["shingles"].combine_chunks().flatten().to_numpy(), return_inverse=True)[1]
+        starts, own = np.cumsum(sizes) - sizes, np.zeros(len(shingles), np.int64)
+
+        def similar(i: int) -> np.ndarray:
+            mine = shingles[starts[i] : starts[i] + sizes[i]]
+            own[mine] = 1
+            shared = np.add.reduceat(own[shingles], starts)
+            own[mine] = 0
+            return 100 * shared >= percent * (sizes + sizes[i] - shared)
+
+        return _bridges(component, component.copy(), similar)
+
+    sized = regions.join(sets.select("set_id", F.size("shingles").alias("weight")), "set_id")
+    return _joined_in_tiles(_dealt(sized, TILE_SHINGLES).join(sets, "set_id"), compare)
 
 
 def _postings(nodes: DataFrame, least: int) -> DataFrame:
@@ -189,41 +251,28 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     wanted = nodes.select("doc_id", "set_id").join(postings.select("set_id").distinct(), "set_id")
     sets = _full_sets(documents, wanted, width).checkpoint()
 
-    tiles = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = postings.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
     left = postings.withColumn("component", F.col("set_id"))
     for turn in range(rounds + 1):
         open_lists = left.groupBy("token").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-            F.ceil(F.count("*") / TILE_SETS).alias("parts"),
             F.min(F.struct(F.xxhash64("set_id", "token", F.lit(turn)).alias("draw"), "set_id", "component", *_FIRST_BITS)).alias("met"),
         )
         open_lists = open_lists.where("low < high")
         if turn < rounds:
             met = open_lists.select("token", "met.*").alias("y")
+            distance = _apart("x", "y", _FIRST_BITS)
             near = left.alias("x").join(
-                met, F.expr("x.token = y.token and x.component <> y.component") & _near("x", "y", _FIRST_BITS, share)
+                met, F.expr("x.token = y.token and x.component <> y.component") & (distance <= _most_apart(64 * len(_FIRST_BITS), share))
             )
-            distance = _apart("x", "y", _FIRST_BITS)
             pairs = near.groupBy(F.col("x.set_id").alias("a")).agg(F.min_by("y.set_id", distance).alias("b"))
             found = _confirmed(pairs, sets, percent)
         else:
-            # every pair of groups that may still be linked, each pair of nodes at the first posting they share
-            own = postings.groupBy("set_id").agg(F.collect_list("token").alias("tokens"))
-            full = nodes.select("set_id", *_BITS).join(own, "set_id")
-            rest = left.select("set_id", "token", "component").join(open_lists.select("token", "parts"), "token").join(full, "set_id")
-            near = rest.alias("x").join(
-                rest.alias("y"),
-                F.expr("x.token = y.token and x.component < y.component")
-                & _near("x", "y", _BITS, share)
-                & F.expr("x.token = array_min(array_intersect(x.tokens, y.tokens))"),
-            )
-            a, b, parts = F.col("x.set_id"), F.col("y.set_id"), F.col("x.parts")
-            # a long list makes a tile of each two parts of it; short lists share tiles
-            of = F.when(parts > 1, F.col("x.token")).otherwise(F.pmod("x.token", F.lit(tiles)))
-            tile = F.xxhash64(of, parts > 1, F.pmod(a, parts), F.pmod(b, parts))
-            found = _confirmed_tiles(near.select(a.alias("a"), b.alias("b"), tile.alias("tile")), sets, percent)
+            # regions hold all nodes that near sketches connect; only there full sets of different groups are compared
+            lists = left.select("set_id", "token", "component").join(open_lists.select("token"), "token")
+            regions = connected_components(_maybe_linked(lists, nodes, share)).toDF("set_id", "block")
+            found = _linked_in_regions(regions.join(lists.select("set_id", "component").distinct(), "set_id"), sets, percent)
         links = links.union(found).checkpoint()
         groups = connected_components(links)
         left = postings.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from martlake.llm import near_duplicates
 from martlake.llm.components import connected_components
 from martlake.llm.language_model import score_texts
 from martlake.llm.line_quality import score_quality
@@ -154,3 +155,12 @@ def test_many_copies_just_too_far_apart(spark, monkeypatch):
     documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(made)], "doc_id long, text string")
     found = {row["doc_id"]: row["component_id"] for row in near_duplicate_groups(documents, width=4).collect()}
     assert [found[i] for i in range(80)] == lowest and 1 < len(set(lowest)) < 80
+
+
+def test_near_sketches_are_joined_by_few_edges(spark):
+    """A list of 50 nodes with equal sketches has 1,225 pairs, of which 49 connect them all."""
+    nodes = spark.range(50).select(F.col("id").alias("set_id"), *(F.lit(0).cast("long").alias(name) for name in near_duplicates._BITS))
+    lists = nodes.select("set_id", F.col("set_id").alias("component"), F.lit(7).cast("long").alias("token"))
+    edges = near_duplicates._maybe_linked(lists, nodes, 0.8)
+    assert edges.count() == 49
+    assert connected_components(edges).select("component").distinct().count() == 1
