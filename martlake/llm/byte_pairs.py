@@ -21,15 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from martlake.llm.pretokens import STEP_BYTES, RaggedCache, chunk_rows, distinct_pretokens
+from martlake.llm.pretokens import RaggedCache, chunk_rows, distinct_pretokens
 from martlake.llm.textarrays import Texts, hash_spans, mix, span_sums, text_slices
 from martlake.llm.workers import ship_package
 
 #: Pieces with more bytes than this are contracted at all places of the lowest pair at
 #: once, which gives the same tokens in far fewer steps.
 LONG_PIECE = 256
-#: Bytes of pieces in one query, which bounds its memory, and distinct pieces whose tokens are remembered.
-QUERY_BYTES, KNOWN_PIECES = 512 << 10, 400_000
+#: Bytes of texts taken at once and of pieces in one query, which bound a worker's memory.
+STEP_BYTES, QUERY_BYTES = 1 << 20, 128 << 10
+#: Distinct pieces whose tokens are remembered, and rows in each cache of longer parts.
+KNOWN_PIECES, KNOWN_ROWS = 200_000, 600_000
 
 _ENCODE_SQL = """
 with recursive tokens(piece, pos, id) using key (piece, pos) as (
@@ -97,7 +99,8 @@ class BytePairCoder:
         ]
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = duckdb.connect()
-        self.db.execute("set threads = 1; set memory_limit = '400MB'")
+        self.db.execute("set threads = 1; set memory_limit = '200MB'")
+        self.db.execute("set allocator_flush_threshold = '4MB'; set allocator_bulk_deallocation_flush_threshold = '4MB'")
         pair, rank = (np.array(x) for x in zip(*merges, strict=True)) if merges else (np.zeros(0), np.zeros(0))
         tables = {
             "merges": {"pair": pa.array(pair, pa.int64()), "rank": pa.array(rank, pa.int32())},
@@ -112,12 +115,12 @@ class BytePairCoder:
             self.db.execute(f"create table {name} as select * from given")
         self.openers = np.zeros(max(ranks.values()) + 1, bool)
         self.openers[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
-        self.known: dict[str, np.ndarray] = {}
-        self.chunks = RaggedCache(self._encode_chunks, np.int32)
-        self.runs = RaggedCache(self._decode_runs, np.uint8)
+        self.known: dict[str, bytes] = {}  # ids as bytes, which take less than half the memory of arrays
+        self.chunks = RaggedCache(self._encode_chunks, np.int32, KNOWN_ROWS)
+        self.runs = RaggedCache(self._decode_runs, np.uint8, KNOWN_ROWS)
 
-    def encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        """The ids of each piece, none of which a merge may leave."""
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, none of which a merge may leave, as the bytes of int32 numbers."""
         raw = [piece.encode("utf-8", "surrogatepass") for piece in pieces]
         found, start, size = [], 0, 0
         for i, content in enumerate(raw):
@@ -127,7 +130,7 @@ class BytePairCoder:
             size += len(content)
         return found + self._contract(raw[start:])
 
-    def _contract(self, raw: list[bytes]) -> list[np.ndarray]:
+    def _contract(self, raw: list[bytes]) -> list[bytes]:
         if not raw:
             return []
         sizes = np.array([len(x) for x in raw], np.int64)
@@ -138,7 +141,7 @@ class BytePairCoder:
             "id": self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)],
         }
         long = sizes[piece] > LONG_PIECE
-        found = [np.zeros(0, np.int32)] * len(raw)
+        found = [b""] * len(raw)
         for sql, rows in ((_ENCODE_SQL, ~long), (_ENCODE_LONG_SQL, long)):
             if rows.any():
                 self.db.register("symbols", pa.table({name: column[rows] for name, column in symbols.items()}))
@@ -146,7 +149,7 @@ class BytePairCoder:
                 owner, ids = tokens["piece"].to_numpy(), tokens["id"].to_numpy().astype(np.int32)
                 first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
                 for number, part in zip(owner[first].tolist(), np.split(ids, first[1:]), strict=True):
-                    found[number] = part.copy()  # a view would keep all others alive
+                    found[number] = part.tobytes()
         return found
 
     def _encode_chunks(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -156,8 +159,8 @@ class BytePairCoder:
         new = [piece for piece in pieces if piece not in self.known]
         self.known.update(zip(new, self.encode_pieces(new), strict=True))
         rows = [self.known[piece] for piece in pieces]
-        sizes = np.array([len(row) for row in rows], np.int64)
-        ids = np.concatenate([np.zeros(0, np.int32), *rows])
+        sizes = np.array([len(row) for row in rows], np.int64) // 4
+        ids = np.frombuffer(b"".join(rows), np.int32)
         starts, lengths = (np.cumsum(sizes) - sizes)[order], sizes[order]
         ends = np.cumsum(lengths)
         flat = ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
@@ -233,6 +236,8 @@ def encode(
                 if decoded:
                     found.append(coder.decode(found[0]))
                 yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in kept), *found], names=schema.names)
+                del rows, found
+                pa.default_memory_pool().release_unused()
 
     ship_package(documents.sparkSession)
     return given.mapInArrow(add_ids, schema)

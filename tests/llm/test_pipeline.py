@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import sys
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from martlake.llm import byte_pairs
+from martlake.llm.queries import tokenizer_file
+from martlake.llm.textarrays import text_slices
 
 
 def test_cut_stage_keeps_characters_and_columns(spark):
@@ -31,3 +37,11 @@ def test_near_duplicate_stage_keeps_one_of_each_group(spark):
     documents = spark.createDataFrame([(4, text), (2, text + " end"), (3, "something else"), (3, "something else"), (5, None)], "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
     assert sorted(r["doc_id"] for r in kept) == [2, 3, 5]
+
+
+def test_remembered_tokens_take_little_memory():
+    coder = byte_pairs.BytePairCoder(byte_pairs.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    pieces = [" word", "Hello", "12345"]
+    found = coder.encode_pieces(pieces)
+    assert all(sys.getsizeof(ids) < 80 for ids in found)
+    assert [len(ids) // 4 for ids in found] == coder.encode(next(text_slices(pa.array(pieces)))).value_lengths().to_pylist()
