@@ -21,6 +21,7 @@ from martlake.operators.calendar import date_dimension
 from martlake.operators.scd import scd2_replay
 from martlake.plans.history import PRODUCT_DIM_COLUMNS, PRODUCT_SPEC, accepted_products, scd2_customer_history_replay
 from martlake.plans.model import CALENDAR_END, CALENDAR_START, Model, with_model
+from martlake.session import checkpoint_dir
 from martlake.sources.readers import read_table
 
 TOTAL = "decimal(28,2)"
@@ -285,11 +286,13 @@ def repeat_purchase_chances(sales: DataFrame, cutoff: dt.date, horizon_days: int
     """CustomerKey and the predicted chance of an order within `horizon_days` after `cutoff`.
 
     A logistic regression learns from the habits a year before the cutoff and from who
-    bought in the same season then; nothing after the cutoff is read. If the sales don't reach
+    bought in the same season then; nothing after the cutoff is read. The sales are
+    computed once, as the days of each customer's orders. If the sales don't reach
     back that far, it learns from the last `horizon_days`, and without any earlier customers
     everyone gets 0.5.
     """
-    known = sales.where(F.col("OrderDate") <= F.lit(cutoff))
+    checkpoint_dir(sales.sparkSession)
+    known = sales.where(F.col("OrderDate") <= F.lit(cutoff)).select("CustomerKey", "OrderID", "OrderDate").distinct().checkpoint()
 
     def followed(day: dt.date) -> DataFrame:
         """Habits up to `day`, with label 1 for those who bought in the time after it."""

@@ -117,3 +117,18 @@ def test_lines_that_changed_after_the_close(spark, data_root):
     found = {r["SalesMonth"].month: r for r in analysis.changes_after_close(spark.createDataFrame(rows, orders.schema)).collect()}
     assert {m: tuple(r)[3:] for m, r in found.items()} == {3: (1, 2, 1), 4: (0, 0, 0)}
     assert found[4]["SalesAtClose"] == found[4]["SalesNow"] > 0
+
+
+def test_repeat_purchases_compute_the_sales_once(spark):
+    rows = [(c, f"{c}-{n}", dt.date(2024, 1, 1) + dt.timedelta(days=40 * n + c)) for c in range(20) for n in range(c % 7 + 10)]
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(order):
+        seen.add(1)
+        return order
+
+    sales = spark.createDataFrame(rows, "CustomerKey long, OrderID string, OrderDate date")
+    sales = sales.withColumn("OrderID", counted.asNondeterministic()("OrderID"))
+    assert analysis.repeat_purchase_chances(sales, dt.date(2026, 12, 31)).count() == 20
+    assert seen.value == len(rows)
