@@ -7,7 +7,7 @@ deliveries come. Each micro-batch:
 1. keeps the batch's first version per EventID;
 2. looks up the version already counted in an event log (Parquet, partitioned
    by batch and by a hash bucket of EventID, so dynamic partition pruning
-   reads only the buckets the batch touches);
+   reads only the buckets the batch touches), for redelivered events only;
 3. where the batch version comes first, adds its session-grain sums and
    subtracts those of the version it replaces;
 4. writes the winners to the log and the signed session sums to a partials
@@ -79,22 +79,26 @@ def fold_batch(state_root: str, buckets: int = BUCKETS):
         )
         fresh = fresh.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn").persist()
         log = _read_or_none(spark, log_path)
+        winners, signed, held = fresh, _session_sums(fresh, 1), [fresh]
         if log is not None:
+            # only events that were counted before are compared with their earlier version
             earlier = log.where(F.col("batch_id") < batch_id).drop("batch_id")
-            prior = earlier.join(fresh.select("bucket").distinct(), "bucket", "left_semi")
-            prior = prior.join(fresh.select("EventID"), "EventID", "left_semi")
-            prior = prior.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        else:
-            prior = fresh.limit(0)
-        both = fresh.withColumn("_new", F.lit(True)).unionByName(prior.withColumn("_new", F.lit(False)))
-        ranked = both.withColumn("_rn", F.row_number().over(w))
-        winners = ranked.where((F.col("_rn") == 1) & F.col("_new")).drop("_rn", "_new")
-        replaced = ranked.where(~F.col("_new")).join(winners.select("EventID"), "EventID", "left_semi").drop("_rn", "_new")
-        signed = _session_sums(winners, 1).unionByName(_session_sums(replaced, -1))
+            earlier = earlier.join(fresh.select("bucket").distinct(), "bucket", "left_semi")
+            again = earlier.select("EventID").join(fresh.select("EventID"), "EventID", "left_semi").distinct().persist()
+            again.count()  # with its size known, a small table of keys is sent to the events and these stay in place
+            prior = earlier.join(again, "EventID", "left_semi").withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+            both = fresh.join(again, "EventID", "left_semi").withColumn("_new", F.lit(True)).unionByName(prior.withColumn("_new", F.lit(False)))
+            ranked = both.withColumn("_rn", F.row_number().over(w)).persist()
+            stale = ranked.where((F.col("_rn") > 1) & F.col("_new")).select("EventID")
+            winners = fresh.join(stale, "EventID", "left_anti")
+            replaced = ranked.where((F.col("_rn") > 1) & ~F.col("_new")).drop("_rn", "_new")
+            signed = _session_sums(winners, 1).unionByName(_session_sums(replaced, -1))
+            held += [again, ranked]
         part = signed.groupBy("DateKey", *views.WEB_GROUP, "SessionID").agg(*[F.sum(c).cast("bigint").alias(c) for c in SUMS])
         part.write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id:010d}")
         winners.write.mode("overwrite").partitionBy("bucket").parquet(f"{log_path}/batch_id={batch_id:010d}")
-        fresh.unpersist()
+        for table in held:
+            table.unpersist()
 
     return fold
 
