@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm.byte_pairs import encode
 from martlake.llm.contamination import find_contamination
+from martlake.llm.key_filter import split_by_keys
 from martlake.llm.near_duplicates import near_duplicate_groups
 from martlake.llm.quality_rules import judge_quality, where_computed
 from martlake.llm.queries import read, tokenizer_file
@@ -28,7 +29,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of rows that repeat an id and text."""
     groups = near_duplicate_groups(docs)
-    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    copies = groups.where("not kept").select("doc_id").distinct().checkpoint()
+    near, alone = split_by_keys(docs, copies, "doc_id")
+    kept = alone.unionByName(near.join(copies, "doc_id", "left_anti"))
     repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
     if not repeated.isEmpty():
         once = kept.join(repeated, "doc_id", "left_anti")

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 
 from martlake.llm.pretokens import RaggedCache, chunk_rows, distinct_pretokens
 from martlake.llm.textarrays import Texts, hash_spans, mix, span_sums, text_slices
-from martlake.llm.workers import ship_package
+from martlake.llm.workers import held, ship_package
 
 #: Pieces with more bytes than this are contracted at all places of the lowest pair at
 #: once, which gives the same tokens in far fewer steps.
@@ -205,11 +204,6 @@ class BytePairCoder:
         )
 
 
-@lru_cache(maxsize=2)
-def _coder(rank_file: bytes) -> BytePairCoder:
-    return BytePairCoder(rank_file)
-
-
 def encode(
     documents: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None, keep_text: bool = True
 ) -> DataFrame:
@@ -228,7 +222,7 @@ def encode(
     schema = StructType([*(given.schema[i] for i in kept), *added])
 
     def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(ranks.value)
+        coder = held(BytePairCoder, ranks.value)
         for batch in batches:
             for texts in text_slices(batch.column(place), STEP_BYTES):
                 rows = batch.slice(texts.first, len(texts))
@@ -254,7 +248,7 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids", content:
     place = kept.columns.index(ids)
 
     def add_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(ranks.value)
+        coder = held(BytePairCoder, ranks.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 rows = batch.slice(start, 1024)

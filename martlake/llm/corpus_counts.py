@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlake.llm.workers import ship_package
+from martlake.llm.workers import make_room, ship_package
 
 _REQUEST = "shard int, kind int, block int, keys binary, counts binary"
 _ANSWER = "shard int, kind int, block int, totals binary, tokens long, types long"
@@ -92,6 +92,7 @@ def with_corpus_counts(
     ship_package(documents.sparkSession)
 
     def ask(key: tuple, block: pa.Table) -> Iterator[pa.RecordBatch]:
+        make_room()
         rows = []
         for kind, (keys, counts) in enumerate(keys_of(block), 1):
             order, bounds = _by_shard(keys, shards)

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm.components import connected_components
+from martlake.llm.key_filter import split_by_keys
 from martlake.llm.textarrays import hash_words, mix, shingle_hashes, text_slices
-from martlake.llm.workers import ship_package
+from martlake.llm.workers import make_room, ship_package
 from martlake.session import checkpoint_dir
 
 #: Coordinates that documents are posted under, and coordinates of the one-bit sketch.
@@ -71,6 +72,7 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
     schema = f"doc_id {kind}, n_shingles long, set_id long, signature array<long>, " + ", ".join(f"{b} long" for b in _BITS)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room()
         for batch in batches:
             done = 0
             for sets in _shingle_sets(batch.column(1), width):
@@ -113,7 +115,8 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame
                     names=["set_id", "shingles"],
                 )
 
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text")
+    near, _ = split_by_keys(documents.select("doc_id", "text"), wanted, "doc_id")
+    texts = near.join(wanted, "doc_id").select("set_id", "text")
     return texts.mapInArrow(expand, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
@@ -248,7 +251,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     )
     nodes = nodes.checkpoint()
     postings = _postings(nodes, max(least, 1)).checkpoint()
-    wanted = nodes.select("doc_id", "set_id").join(postings.select("set_id").distinct(), "set_id")
+    wanted = nodes.select("doc_id", "set_id").join(postings.select("set_id").distinct(), "set_id").checkpoint()
     sets = _full_sets(documents, wanted, width).checkpoint()
 
     links = postings.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)

@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from martlake.llm.pretokens import STEP_BYTES, RaggedCache, chunk_rows, distinct_pretokens
 from martlake.llm.textarrays import Texts, text_slices
-from martlake.llm.workers import ship_package
+from martlake.llm.workers import held, ship_package
 
 _NO_PAIR = np.iinfo(np.int32).max
 
@@ -98,11 +97,6 @@ class TokenCounter:
         return counts
 
 
-@lru_cache(maxsize=2)
-def _counter(tokenizer_json: bytes) -> TokenCounter:
-    return TokenCounter(tokenizer_json)
-
-
 def count_tokens(documents: DataFrame, tokenizer_path: str, text: str = "text", count: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of `text` as column `count`, replacing a column of that name.
 
@@ -116,7 +110,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, text: str = "text",
     place = kept.columns.index(text)
 
     def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter(spec.value)
+        counter = held(TokenCounter, spec.value)
         for batch in batches:
             counts = [counter.count(texts) for texts in text_slices(batch.column(place), STEP_BYTES)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(counts or [[]]), pa.int64())], names=schema.names)
