@@ -260,7 +260,7 @@ grid AS (SELECT *, CAST(unnest(range(0, date_diff('month', CohortMonth, (SELECT
 SELECT g.CohortMonth, MonthsSince, CohortSize, count(a.CustomerKey) AS ActiveCustomers,
   CAST(coalesce(sum(a.sales), 0) AS DECIMAL(28,2)) AS TotalSales, count(a.CustomerKey) / CohortSize AS RetentionRate
 FROM grid g LEFT JOIN (SELECT * FROM monthly JOIN firsts USING (CustomerKey)) a
-  ON a.CohortMonth = g.CohortMonth AND date_diff('month', g.CohortMonth, a.m) = MonthsSince GROUP BY ALL"""
+  ON a.CohortMonth = g.CohortMonth AND date_diff('month', g.CohortMonth, a.m) = MonthsSince GROUP BY g.CohortMonth, MonthsSince, CohortSize"""
 )
 
 
