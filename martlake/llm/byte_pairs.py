@@ -1,10 +1,9 @@
-"""Byte-level byte-pair encoding and decoding, as recursive SQL inside each Spark task.
+"""Byte-level byte-pair encoding and decoding inside each Spark task.
 
-Encoding keeps one row per token and position of every distinct piece of text. Each
-step of a recursive DuckDB query joins neighbouring tokens with the merge table and
-contracts every piece's leftmost pair of minimum rank, until no piece has a pair left;
-a token that went into its left neighbour keeps its row with the id -1.
-Decoding joins ids with the vocabulary and concatenates the bytes in order of position.
+Encoding works on the distinct pieces of text. Each step looks at all pieces of a batch
+at once and contracts every piece's leftmost pair of minimum rank, until no piece has a
+pair left. Very long pieces do the same as a recursive DuckDB query. Decoding puts the
+bytes of the vocabulary's tokens one after the other.
 Spark distributes the texts; nothing is shuffled and no task sees more than its rows.
 """
 
@@ -21,33 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from martlake.llm.pretokens import RaggedCache, chunk_rows, distinct_pretokens
-from martlake.llm.textarrays import Texts, hash_spans, mix, span_sums, text_slices
+from martlake.llm.textarrays import Texts, text_slices
 from martlake.llm.workers import held, ship_package
 
 #: Pieces with more bytes than this are contracted at all places of the lowest pair at
 #: once, which gives the same tokens in far fewer steps.
 LONG_PIECE = 256
-#: Bytes of texts taken at once and of pieces in one query, which bound a worker's memory.
+#: Bytes of texts and of pieces taken at once, which bound a worker's memory.
 STEP_BYTES, QUERY_BYTES = 1 << 20, 128 << 10
 #: Distinct pieces whose tokens are remembered, and rows in each cache of longer parts.
 KNOWN_PIECES, KNOWN_ROWS = 200_000, 600_000
 
-_ENCODE_SQL = """
-with recursive tokens(piece, pos, id) using key (piece, pos) as (
-  select piece, pos, id from symbols
-  union all
-  (with pairs as materialized (
-     select t.piece, t.pos, t.id, (m.rank::bigint << 46) | (t.pos::bigint << 23) | t.next_pos as pair
-     from (select *, lead(piece) over place as next_piece, lead(pos) over place as next_pos, lead(id) over place as next_id
-           from tokens where id >= 0 window place as (order by piece, pos)) t
-     left join merges m on m.pair = case when t.piece = t.next_piece then t.id::bigint * 16777216 + t.next_id end),
-   lowest as (select piece, min(pair) as best from pairs where pair is not null group by piece)
-   select piece, pos, case when pair = best then (pair >> 46)::int when pos = (best & 8388607) then -1 else id end
-   from pairs join lowest using (piece))
-)
-select piece, id from tokens where id >= 0 order by piece, pos
-"""
-
 _ENCODE_LONG_SQL = """
 with recursive step as (
   select 0 as i, piece, pos, id from symbols
@@ -72,10 +55,8 @@ from (select *, max(i) over (partition by piece) as last from step)
 where i = last order by piece, pos
 """
 
-_DECODE_SQL = """
-select t.run, string_agg(v.bytes, '' order by t.pos) as bytes
-from tokens t join vocabulary v using (id) group by t.run
-"""
+#: Greater than every rank and place of a pair.
+_NO_PAIR = np.iinfo(np.int64).max
 
 
 def read_ranks(path: str) -> bytes:
@@ -85,38 +66,33 @@ def read_ranks(path: str) -> bytes:
 
 
 class BytePairCoder:
-    """The vocabulary and its merge table in an in-memory DuckDB of this process."""
+    """The vocabulary and its merge table, which an in-memory DuckDB of this process holds for long pieces."""
 
     def __init__(self, rank_file: bytes):
         lines = (line.split() for line in rank_file.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        merges = [
+        merges = sorted(
             (ranks[token[:cut]] * 16777216 + ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        ]
+        )
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        # a last pair that no tokens form ends the search for any other
+        self.pairs, self.ranks = np.array([*merges, (_NO_PAIR, 0)], np.int64).T.copy()
         self.db = duckdb.connect()
         self.db.execute("set threads = 1; set memory_limit = '200MB'")
         self.db.execute("set allocator_flush_threshold = '4MB'; set allocator_bulk_deallocation_flush_threshold = '4MB'")
-        pair, rank = (np.array(x) for x in zip(*merges, strict=True)) if merges else (np.zeros(0), np.zeros(0))
-        tables = {
-            "merges": {"pair": pa.array(pair, pa.int64()), "rank": pa.array(rank, pa.int32())},
-            # bytes as the characters U+0000 to U+00FF, since text functions need valid text
-            "vocabulary": {
-                "id": pa.array(ranks.values(), pa.int32()),
-                "bytes": pa.array([token.decode("latin-1") for token in ranks]),
-            },
-        }
-        for name, columns in tables.items():
-            self.db.register("given", pa.table(columns))
-            self.db.execute(f"create table {name} as select * from given")
-        self.openers = np.zeros(max(ranks.values()) + 1, bool)
-        self.openers[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
+        self.db.register("given", pa.table({"pair": self.pairs[:-1], "rank": self.ranks[:-1].astype(np.int32)}))
+        self.db.execute("create table merges as select * from given")
+        # the bytes of token i are content[starts[i]:][:sizes[i]]; one more token without bytes stands for unknown ids
+        self.content = np.frombuffer(b"".join(ranks), np.uint8)
+        self.sizes = np.zeros(max(ranks.values()) + 2, np.int64)
+        self.starts = np.zeros_like(self.sizes)
+        places, lengths = list(ranks.values()), np.array([len(token) for token in ranks])
+        self.sizes[places], self.starts[places] = lengths, np.cumsum(lengths) - lengths
         self.known: dict[str, bytes] = {}  # ids as bytes, which take less than half the memory of arrays
         self.chunks = RaggedCache(self._encode_chunks, np.int32, KNOWN_ROWS)
-        self.runs = RaggedCache(self._decode_runs, np.uint8, KNOWN_ROWS)
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, none of which a merge may leave, as the bytes of int32 numbers."""
@@ -130,27 +106,72 @@ class BytePairCoder:
         return found + self._contract(raw[start:])
 
     def _contract(self, raw: list[bytes]) -> list[bytes]:
-        if not raw:
-            return []
-        sizes = np.array([len(x) for x in raw], np.int64)
-        piece = np.repeat(np.arange(len(raw), dtype=np.int32), sizes)
-        symbols = {
-            "piece": piece,
-            "pos": (np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32),
-            "id": self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)],
-        }
-        long = sizes[piece] > LONG_PIECE
         found = [b""] * len(raw)
-        for sql, rows in ((_ENCODE_SQL, ~long), (_ENCODE_LONG_SQL, long)):
-            if rows.any():
-                self.db.register("symbols", pa.table({name: column[rows] for name, column in symbols.items()}))
-                tokens = self.db.sql(sql).to_arrow_table()
-                owner, ids = tokens["piece"].to_numpy(), tokens["id"].to_numpy().astype(np.int32)
-                first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-                for number, part in zip(owner[first].tolist(), np.split(ids, first[1:]), strict=True):
-                    found[number] = part.tobytes()
+        sizes = np.array([len(x) for x in raw], np.int64)
+        for contract, chosen in ((self._contract_short, sizes <= LONG_PIECE), (self._contract_long, sizes > LONG_PIECE)):
+            numbers = np.flatnonzero(chosen & (sizes > 0))
+            if len(numbers):
+                ids = self.byte_ids[np.frombuffer(b"".join([raw[i] for i in numbers]), np.uint8)]
+                ids, sizes_left = contract(ids, sizes[numbers])
+                content, ends = ids.astype(np.int32).tobytes(), (4 * np.cumsum(sizes_left)).tolist()
+                for number, start, end in zip(numbers.tolist(), [0, *ends], ends):
+                    found[number] = content[start:end]
         return found
 
+    def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of what each two tokens form together, or -1."""
+        pair = left.astype(np.int64) * 16777216 + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.ranks[at], -1)
+
+    def _contract_short(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that are left of each piece (given by its size), and how many.
+
+        Tokens keep the place of their first byte, so `after` and `before` lead to their neighbours.
+        """
+        ends = np.cumsum(sizes)
+        first, places = ends - sizes, np.arange(len(ids))
+        ids, alive = ids.astype(np.int64), np.ones(len(ids) + 1, bool)
+        after, before = places + 1, places - 1
+        after[ends - 1] = before[first] = len(ids)  # no neighbour
+        ranks = np.full(len(ids) + 1, _NO_PAIR)
+
+        def rank(at: np.ndarray) -> None:
+            """Set rank and place of the pairs that begin at these tokens."""
+            pair = np.full(len(at), -1)
+            inner = after[at] < len(ids)
+            pair[inner] = self._pair_ranks(ids[at[inner]], ids[after[at[inner]]])
+            ranks[at] = np.where(pair < 0, _NO_PAIR, (pair << 32) | at)
+
+        rank(places)
+        # the tokens of the pieces still at work, and how many each piece has
+        inside, length = places, sizes
+        while len(inside):
+            best = np.minimum.reduceat(ranks[inside], np.cumsum(length) - length)
+            going = best < _NO_PAIR
+            at = best[going] & 0xFFFFFFFF
+            gone = after[at]
+            ids[at] = best[going] >> 32
+            alive[gone], ranks[gone] = False, _NO_PAIR
+            after[at] = after[gone]
+            follows = after[at] < len(ids)
+            before[after[at[follows]]] = at[follows]
+            rank(at)
+            rank(before[at][before[at] < len(ids)])
+            keep = np.repeat(going, length) & alive[inside]
+            length = np.add.reduceat(keep, np.cumsum(length) - length, dtype=np.int64)
+            inside, length = inside[keep], length[length > 0]
+        alive = alive[:-1]
+        return ids[alive], np.add.reduceat(alive, first, dtype=np.int64)
+
+    def _contract_long(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for long pieces."""
+        piece = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        pos = (np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
+        self.db.register("symbols", pa.table({"piece": piece, "pos": pos, "id": ids}))
+        tokens = self.db.sql(_ENCODE_LONG_SQL).to_arrow_table()
+        return tokens["id"].to_numpy(), np.bincount(tokens["piece"].to_numpy(), minlength=len(sizes))
+
     def _encode_chunks(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces, order, bounds = distinct_pretokens(parts)
         if len(self.known) > KNOWN_PIECES:
@@ -171,36 +192,16 @@ class BytePairCoder:
         bounds = np.append(0, np.cumsum(sizes))[first]
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(self.chunks.gather(starts, sizes)))
 
-    def _decode_runs(self, runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of each run of ids."""
-        sizes = np.array([len(run) for run in runs], np.int64)
-        run = np.repeat(np.arange(len(runs), dtype=np.int32), sizes)
-        tokens = {"run": run, "pos": np.arange(len(run), dtype=np.int32), "id": np.concatenate(runs)}
-        self.db.register("tokens", pa.table(tokens))
-        out = [b""] * len(runs)
-        found = self.db.sql(_DECODE_SQL).to_arrow_table()
-        for row, text in zip(found["run"].to_pylist(), found["bytes"].to_pylist(), strict=True):
-            out[row] = text.encode("latin-1")
-        return np.frombuffer(b"".join(out), np.uint8), np.array([len(x) for x in out], np.int64)
-
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The bytes of each row of token ids; an id outside the vocabulary stands for no bytes.
-
-        Ids are taken in runs that begin where a token begins with a space, so that
-        equal words are decoded once.
-        """
+        """The bytes of each row of token ids; an id outside the vocabulary stands for no bytes."""
         flat = ids.flatten().fill_null(-1).to_numpy()
+        flat = np.where((flat >= 0) & (flat < len(self.sizes)), flat, len(self.sizes) - 1)
         rows = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
-        cuts = np.zeros(len(flat) + 1, bool)
-        cuts[:-1] = self.openers[np.clip(flat, 0, len(self.openers) - 1)]
-        cuts[rows] = True
-        cuts = np.flatnonzero(cuts)
-        hashes = hash_spans(span_sums(mix(flat.astype(np.uint64))), cuts[:-1], cuts[1:])
-        starts, sizes = self.runs.rows(hashes, lambda i: flat[cuts[i] : cuts[i + 1]])
-        bounds = np.append(0, np.cumsum(sizes))[np.searchsorted(cuts, rows)]
-        content = self.runs.gather(starts, sizes)
+        sizes = self.sizes[flat]
+        ends = np.append(0, np.cumsum(sizes))
+        content = self.content[np.repeat(self.starts[flat] - ends[:-1], sizes) + np.arange(ends[-1])]
         return pa.Array.from_buffers(
-            pa.binary(), len(ids), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
+            pa.binary(), len(ids), [None, pa.py_buffer(ends[rows].astype(np.int32)), pa.py_buffer(content)]
         )
 
 

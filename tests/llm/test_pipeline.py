@@ -45,3 +45,12 @@ def test_remembered_tokens_take_little_memory():
     found = coder.encode_pieces(pieces)
     assert all(sys.getsizeof(ids) < 80 for ids in found)
     assert [len(ids) // 4 for ids in found] == coder.encode(next(text_slices(pa.array(pieces)))).value_lengths().to_pylist()
+
+
+def test_common_pieces_need_no_database():
+    coder = byte_pairs.BytePairCoder(byte_pairs.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
+    texts = pa.array(["banana bandana", None, "aaaaaaa", " unbelievable\n\n", "日本語"])
+    coder.db.close()
+    ids = coder.encode(next(text_slices(texts)))
+    assert coder.decode(ids).to_pylist() == [(text or "").encode() for text in texts.to_pylist()]
+    assert coder.decode(pa.array([[-1, 1 << 30], None], pa.list_(pa.int32()))).to_pylist() == [b"", b""]
