@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from martlake.operators import views
 from martlake.plans import incremental
 from martlake.session import run_folder
 from martlake.sources.readers import read_table
@@ -81,3 +83,32 @@ def test_load_mark_skips_what_is_loaded(spark):
     assert first.count() == 3 and mark == "2025-02-01"
     assert incremental.changed_rows(rows, "day", mark)[0].count() == 0
     assert [r["id"] for r in incremental.changed_rows(rows, "day", "2025-01-01")[0].collect()] == [2]
+
+
+def test_product_report_counts_lines_before_it_adds_texts(spark):
+    products = spark.createDataFrame([(1, "A"), (2, "B"), (3, "B")], "ProductKey long, ProductID string")
+    products = products.withColumns({c: F.lit("x") for c in ("ProductName", "Category", "SubCategory", "Brand")})
+    days = spark.createDataFrame([(20250105, 2025, 1, "January")], "DateKey int, Year int, Quarter int, MonthName string")
+    lines = spark.createDataFrame([("o", 1, 2), ("o", 1, 3), ("o", 2, 1), ("o", 3, 1), ("p", 3, 1)], "OrderID string, ProductKey long, Quantity int")
+    amounts = ("SalesAmount", "CostAmount", "GrossProfitAmount", "NetProfitAmount", "UnitPrice")
+    lines = lines.withColumns({"DateKey": F.lit(20250105), **{c: F.lit(Decimal("2.00")) for c in amounts}})
+    rows = views.product_performance(lines, products, days).collect()
+    assert sorted((r["ProductID"], r["TotalOrders"], r["TotalQuantitySold"]) for r in rows) == [("A", 1, 5), ("B", 2, 3)]
+    report = views.product_performance(lines, products.where("ProductKey < 3"), days)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not any("OrderID" in keys for keys in re.findall(r"hashpartitioning\((.*?)\)", plan))
+
+
+def test_links_of_own_and_other_versions(spark):
+    day = dt.date(2025, 1, 1)
+    versions = spark.createDataFrame(
+        [(1, 1, day), (50, 1, FIRST), (2, 2, day), (60, 3, FIRST), (4, 4, day), (70, 4, SECOND)], "key long, number long, EffectiveDate date"
+    )
+    dimensions = {m.table: versions.select(F.col("key").alias(m.key), F.col("number").alias(m.number), "EffectiveDate") for m in incremental.MEMBERS}
+    given = [(1, day), (1, dt.date(2025, 8, 1)), (2, day), (3, day), (4, day), (4, SECOND), (5, day), (0, day)]
+    lines = spark.createDataFrame([(f"o{i}", *row) for i, row in enumerate(given)], "OrderID string, number long, OrderDate date")
+    lines = lines.withColumns({name: F.col("number") for m in incremental.MEMBERS for name in (m.key, m.number)})
+    for again in (None, lines):
+        linked = incremental.link_members(lines, again, dimensions, SECOND).orderBy("OrderID").collect()
+        for m in incremental.MEMBERS:
+            assert [r[m.key] for r in linked] == [k for k in (1, 50, 2, 60, 4, 70, -6, -1) for _ in range(2 if again else 1)]
